@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.provinces import province_name, register_province_function
-from tidewater.functions.records import document_id
 from tidewater.functions.times import parse_event_time
-from tidewater.operators import ingest, publish, reports, serving, windows
-from tidewater.operators.publish import json_value
+from tidewater.operators import ingest, publish, serving, windows
+from tidewater.operators.documents import TOTALS_INDEX, totals_as_documents, upsert_documents
 from tidewater.plans.common import parsed_payments, table
 
 PAY_INDEX_DOCS = "pay_index_docs"
-TOTALS_INDEX = "platform_pay_amount_1"
 
 # Payments of every record whose value is a JSON object.
 PAYMENTS_SQL = """
@@ -208,23 +206,6 @@ def payment_dashboard_job(spark: SparkSession, folder: str) -> DataFrame:
     return serving.payment_dashboard(pay_index_wildcard_scan(spark, folder), 7)
 
 
-def totals_as_documents(totals: DataFrame, index: str = TOTALS_INDEX) -> DataFrame:
-    """Province totals as keyed documents of ``index``; the id is the key parts
-    joined by ``$`` with a null part written ``n/a``."""
-    return totals.select(F.lit(index).alias("_index"), document_id(F.col("province")).alias("_id"),
-                         json_value(F.col("province"), F.col("pay_amount")).alias("_source"))
-
-
-def upsert_documents(docs: DataFrame, batch: DataFrame) -> DataFrame:
-    """Replace documents with the same (_index, _id), add new ones, keep the rest.
-    A replaced document's ``_version`` counts up from the stored one."""
-    keys = ["_index", "_id"]
-    versions = docs.select(*keys, "_version")
-    written = (batch.join(versions, keys, "left")
-               .select(*keys, (F.coalesce(F.col("_version"), F.lit(0)) + 1).alias("_version"), "_source"))
-    return reports.upsert(docs.select(*keys, "_version", "_source"), written, keys)
-
-
 def province_totals_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """pay_index_docs after upserting the province totals into platform_pay_amount_1."""
     batch = totals_as_documents(province_pay_total(spark, folder))
