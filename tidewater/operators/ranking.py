@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import materialize
+
 
 def top_k(df: DataFrame, key: str, value: str, k: int) -> DataFrame:
     """The ``k`` rows with the largest ``value``, ties by ``key`` ascending.
@@ -22,8 +24,10 @@ def top_k(df: DataFrame, key: str, value: str, k: int) -> DataFrame:
 def with_share(df: DataFrame, value: str, name: str = "share") -> DataFrame:
     """Each row's ``value`` divided by the sum over all rows.
 
-    The total is a scalar subquery: one small aggregate job whose single value
-    is handed to the projection, with no join and no single-task window.
+    The rows are materialized once; the total is then a scalar subquery over
+    them, a small aggregate whose single value is handed to the projection,
+    with no join and no single-task window.
     """
+    df = materialize(df)
     total = df.select(F.sum(value)).scalar()
     return df.withColumn(name, F.try_divide(F.col(value).cast("double"), total))

@@ -9,6 +9,7 @@ from tidewater.functions.provinces import province_name, register_province_funct
 from tidewater.functions.times import parse_event_time
 from tidewater.operators import ingest, publish, serving, windows
 from tidewater.operators.documents import TOTALS_INDEX, totals_as_documents, upsert_documents
+from tidewater.session import materialize
 from tidewater.plans.common import parsed_payments, table
 
 PAY_INDEX_DOCS = "pay_index_docs"
@@ -208,6 +209,6 @@ def payment_dashboard_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def province_totals_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """pay_index_docs after upserting the province totals into platform_pay_amount_1."""
-    batch = totals_as_documents(province_pay_total(spark, folder))
+    batch = materialize(totals_as_documents(province_pay_total(spark, folder)))
     merged = upsert_documents(pay_index_docs(spark, folder), batch)
     return serving.document_fields(merged)

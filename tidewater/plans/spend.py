@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import ingest, publish, reports, serving, windows
 from tidewater.operators.ranking import top_k
+from tidewater.session import materialize
 from tidewater.plans.common import newest_report_hour_end, parsed_transactions, table
 
 ACCOUNT_TXNS = "account_txns"
@@ -141,7 +142,7 @@ def spend_report_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def spend_report_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The stored report after merging the hourly report of the transactions."""
-    batch = reports.refuse_nulls(spend_report_hourly(spark, folder))
+    batch = materialize(reports.refuse_nulls(spend_report_hourly(spark, folder)))
     return reports.upsert(spend_report_scan(spark, folder), batch)
 
 

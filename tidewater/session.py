@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -23,10 +23,12 @@ def scratch_root(spark: SparkSession) -> str:
     gets a fresh private folder, recorded back into the session so later calls
     agree.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = (spark.conf.get(CHECKPOINT_CONF, None)
+            or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+            or spark.sparkContext.getCheckpointDir())
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
@@ -41,3 +43,15 @@ def scratch_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the scratch root for one run of ``name``."""
     return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage.
+
+    The rows are written to the shared checkpoint folder, so every later use
+    reads them back instead of re-running the plan, and a lost executor does
+    not lose them.  Meant for small aggregated results that a query uses
+    more than once.
+    """
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)
