@@ -32,11 +32,21 @@ def sf001() -> str:
     return data_dir("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(sf001):
+def duck_views(folder: str):
     import duckdb
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf001, t + '.parquet')}')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
     return con
+
+
+@pytest.fixture(scope="session")
+def duck(sf001):
+    return duck_views(sf001)
+
+
+def odd_dir():
+    """The small copy of the tables with nulls, repeated rows and keys, when present."""
+    path = data_dir("odd")
+    return path if os.path.isdir(path) else None

@@ -3,6 +3,7 @@
 import pytest
 
 from tests.compare import assert_same_rows
+from tests.conftest import duck_views, odd_dir
 from tidewater.plans import clicks, payments, rejects, spend
 
 CASES = [
@@ -42,3 +43,12 @@ def test_matches_reference_sql(spark, duck, sf001, query, sql):
     actual = query(spark, sf001).toPandas()
     expected = duck.execute(sql).df()
     assert_same_rows(actual, expected, rel=1e-9)
+
+
+@pytest.mark.skipif(odd_dir() is None, reason="no odd tables")
+@pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, query, sql):
+    folder = odd_dir()
+    actual = query(spark, folder).toPandas()
+    expected = duck_views(folder).execute(sql).df()
+    assert_same_rows(actual, expected, rel=1e-9)
