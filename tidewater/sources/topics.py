@@ -20,9 +20,23 @@ def _envelope(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ENVELOPE.fields])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan with fewer splits than the cluster has cores a round-robin
+    repartition, so per-record parsing runs on every core.
+
+    A large topic already scans as many splits and is left as it is; only a
+    few-file, few-row-group input (a small or freshly compacted topic) pays
+    the extra exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_topic(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A stored topic, whole, as a bounded table of envelopes."""
-    return _envelope(read_table(spark, folder, name))
+    return spread(_envelope(read_table(spark, folder, name)))
 
 
 def read_topic_stream(spark: SparkSession, folder: str, name: str, *,
