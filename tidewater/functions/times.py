@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # Click times on the wire: day-month-year, 24-hour clock, milliseconds after a colon.
 CLICK_TIME_PATTERN = "dd-MM-yyyy HH:mm:ss:SSS"
 # The same layout with a 12-hour hour field and no AM/PM marker, as written by
-# the original click producer.  Hours 13-23 and 00 cannot be read back, and 12
+# click producers that format with a 12-hour field.  Hours 13-23 and 00 cannot be read back, and 12
 # reads as midnight.
 CLICK_TIME_PATTERN_12H = "dd-MM-yyyy hh:mm:ss:SSS"
 # Transaction and payment times, 24-hour clock, whole seconds.
