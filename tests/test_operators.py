@@ -81,6 +81,22 @@ def test_keyed_table_skips_a_replayed_batch(spark, tmp_path):
     assert table.versions(spark) == [1, 2]
 
 
+def test_partitioned_keyed_table_rewrites_touched_partitions_only(spark, tmp_path):
+    from tidewater.schemas import DOCUMENTS
+    from tidewater.streaming.sinks import KeyedTable
+    table = KeyedTable(str(tmp_path / "index"), ["_index", "_id"], DOCUMENTS, partition_by="_index")
+    table.seed(spark, docs(spark))
+    untouched = sorted((tmp_path / "index" / "live" / "_index=other").iterdir())
+    batch = documents.totals_as_documents(
+        spark.createDataFrame([("Beijing", 25.0)], "province STRING, pay_amount DOUBLE"))
+    table.merge(batch, 0, documents.upsert_documents)
+    table.merge(batch, 0, documents.upsert_documents)  # replay: ignored
+    rows = {(r._index, r._id): (r._version, r._source) for r in table.read(spark).collect()}
+    assert rows[("platform_pay_amount_1", "Beijing")] == (2, '{"province":"Beijing","pay_amount":25.0}')
+    assert len(rows) == 7
+    assert sorted((tmp_path / "index" / "live" / "_index=other").iterdir()) == untouched
+
+
 # --- clicks ---------------------------------------------------------------
 
 def test_click_invariant_on_generated_stream(spark):

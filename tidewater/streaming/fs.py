@@ -37,3 +37,15 @@ def read_text(spark: SparkSession, path: str) -> str:
         return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (overwriting one left by a failed attempt)."""
+    fs, hpath = _fs(spark, path)
+    fs.create(hpath, True).close()
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder this code created itself."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
