@@ -19,7 +19,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from tidewater.session import scratch_dir, use_utc
+from tidewater.session import configure_streams, scratch_dir, use_utc
 from tidewater.streaming import clicks, payments, spend
 
 
@@ -59,6 +59,7 @@ def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"tidewater-{args.job}").getOrCreate()
     use_utc(spark)
+    configure_streams(spark)
     if args.job == "click-count":
         checkpoint = args.checkpointing or scratch_dir(spark, "click-count")
         trigger = {"processingTime": "1 second"} if args.continuous else None

@@ -55,3 +55,21 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     scratch_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Settings for long-running stateful jobs, applied only where the session
+# leaves them unset: window and report state in RocksDB (off the JVM heap,
+# incremental checkpoints of changed keys) and adaptive execution.
+STREAM_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+}
+
+
+def configure_streams(spark: SparkSession) -> None:
+    for key, value in STREAM_DEFAULTS.items():
+        if spark.conf.get(key, None) in (None, ""):
+            spark.conf.set(key, value)
