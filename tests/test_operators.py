@@ -81,12 +81,12 @@ def test_keyed_table_skips_a_replayed_batch(spark, tmp_path):
     assert table.versions(spark) == [1, 2]
 
 
-def test_partitioned_keyed_table_rewrites_touched_partitions_only(spark, tmp_path):
-    from tidewater.schemas import DOCUMENTS
-    from tidewater.streaming.sinks import KeyedTable
-    table = KeyedTable(str(tmp_path / "index"), ["_index", "_id"], DOCUMENTS, partition_by="_index")
+def test_bucketed_document_table_rewrites_touched_bucket_only(spark, tmp_path):
+    from tidewater.streaming.payments import document_table
+    table = document_table(str(tmp_path / "index"), buckets=4)
     table.seed(spark, docs(spark))
-    untouched = sorted((tmp_path / "index" / "live" / "_index=other").iterdir())
+    live = tmp_path / "index" / "live"
+    before = {p.name: sorted(f.name for f in p.iterdir()) for p in live.iterdir() if p.is_dir()}
     batch = documents.totals_as_documents(
         spark.createDataFrame([("Beijing", 25.0)], "province STRING, pay_amount DOUBLE"))
     table.merge(batch, 0, documents.upsert_documents)
@@ -94,7 +94,9 @@ def test_partitioned_keyed_table_rewrites_touched_partitions_only(spark, tmp_pat
     rows = {(r._index, r._id): (r._version, r._source) for r in table.read(spark).collect()}
     assert rows[("platform_pay_amount_1", "Beijing")] == (2, '{"province":"Beijing","pay_amount":25.0}')
     assert len(rows) == 7
-    assert sorted((tmp_path / "index" / "live" / "_index=other").iterdir()) == untouched
+    after = {p.name: sorted(f.name for f in p.iterdir()) for p in live.iterdir() if p.is_dir()}
+    changed = [b for b in before if before[b] != after.get(b)]
+    assert len(changed) == 1
 
 
 # --- clicks ---------------------------------------------------------------
