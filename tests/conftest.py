@@ -1,9 +1,14 @@
 import os
+import time
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+# Python-side datetimes are naive local times; make local mean UTC, as in the data.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 TABLES = ["click_topic", "txn_topic", "pay_topic", "account_txns", "spend_history", "pay_index_docs"]
 
 

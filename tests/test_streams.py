@@ -95,3 +95,28 @@ def test_topic_scan_keeps_every_record(spark, sf001):
     stored = spark.read.parquet(f"{sf001}/pay_topic.parquet")
     assert scanned.count() == stored.count()
     assert scanned.exceptAll(stored).count() == 0
+
+
+def test_window_closing_and_late_rows_step_by_step(spark, tmp_path):
+    """One page, 15 s windows, 200 ms delay; one file per micro-batch."""
+    import time as _time
+    from tidewater.streaming.clicks import run_counts_over_files
+    steps = [[1000, 14999], [15200], [2000], [3000, 3001, 3002], [29000], [29001], [15001], [30199], [30200]]
+    source, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def write(ms_list):
+        rows = [(0, i, dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc).replace(tzinfo=None), "/p", 1)
+                for i, ms in enumerate(ms_list)]
+        spark.createDataFrame(rows, "partition INT, offset BIGINT, timestamp TIMESTAMP, page STRING, weight BIGINT") \
+            .coalesce(1).write.mode("append").parquet(source)
+        _time.sleep(0.05)
+
+    for step in steps[:-1]:
+        write(step)
+    run_counts_over_files(spark, source, out, ck, max_files_per_trigger=1)
+    first = sorted((r.windowStart, r["count"]) for r in spark.read.parquet(out).collect())
+    assert first == [(dt.datetime(1970, 1, 1), 3)]
+    write(steps[-1])  # arrives after a restart
+    run_counts_over_files(spark, source, out, ck, max_files_per_trigger=1)
+    got = sorted((r.windowStart, r["count"]) for r in spark.read.parquet(out).collect())
+    assert got == [(dt.datetime(1970, 1, 1), 3), (dt.datetime(1970, 1, 1, 0, 0, 15), 4)]

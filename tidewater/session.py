@@ -45,16 +45,18 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
-    The rows are written to the shared checkpoint folder, so every later use
-    reads them back instead of re-running the plan, and a lost executor does
-    not lose them.  Meant for small aggregated results that a query uses
-    more than once.
+    The rows are written as a Parquet table in the shared scratch folder and
+    read back, so every later use scans that table instead of re-running the
+    plan, and a lost executor does not lose them.  Meant for aggregated
+    results a query uses more than once.
     """
-    scratch_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 # Settings for long-running stateful jobs, applied only where the session
