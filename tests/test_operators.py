@@ -3,11 +3,10 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tidewater.functions.provinces import province_name, register_province_function
-from tidewater.functions.records import document_id, long_from_key, long_key
+from tidewater.functions.records import document_id, long_from_key
 from tidewater.operators import documents, generate, ingest, publish, reports, serving, windows
 from tidewater.operators.ranking import top_k
 from tidewater.schemas import ENVELOPE

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.provinces import province_name, register_province_function
 from tidewater.functions.times import parse_event_time
 from tidewater.operators import ingest, publish, serving, windows
-from tidewater.operators.documents import TOTALS_INDEX, totals_as_documents, upsert_documents
+from tidewater.operators.documents import totals_as_documents, upsert_documents
 from tidewater.session import materialize
 from tidewater.plans.common import parsed_payments, table
 

@@ -20,7 +20,6 @@ from tidewater.streaming import clicks as click_jobs
 from tidewater.streaming import payments as pay_jobs
 from tidewater.streaming import spend as spend_jobs
 from tidewater.streaming.runner import UPDATE, await_all, start_foreach_batch, start_to_files
-from tidewater.streaming.sinks import KeyedTable
 
 
 def topic_scan(spark: SparkSession, folder: str, topic: str = CLICK_TOPIC, starting: str = "earliest",
