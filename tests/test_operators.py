@@ -240,6 +240,17 @@ def test_bad_province_ids(spark):
     assert spark.sql(f"SELECT {fn}(0), {fn}(6), {fn}(-1), {fn}(NULL)").first() == ("Beijing", "Xizang", None, None)
 
 
+def test_python_province_function_agrees_with_sql_function(spark):
+    from tidewater.functions.provinces import register_province_python_function
+    py = register_province_python_function(spark, "test_province_py")
+    sq = register_province_function(spark, "test_province_sql")
+    ids = spark.createDataFrame([(i,) for i in [0, 3, 6, -1, 7, 12, None]], "provinceId INT")
+    ids.createOrReplaceTempView("ids")
+    rows = spark.sql(f"SELECT provinceId, {py}(provinceId) AS a, {sq}(provinceId) AS b FROM ids").collect()
+    assert all(r.a == r.b for r in rows)
+    assert [r.a for r in rows][:3] == ["Beijing", "Shenzhen", "Xizang"]
+
+
 def test_payment_fraction_times(spark):
     from tidewater.functions.times import parse_event_time
     df = spark.createDataFrame([("2020-07-27 09:25:00",), ("2020-07-27 09:25:00.77",), ("2020-07-27 09:25:00.231",),

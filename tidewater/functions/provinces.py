@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,3 +45,23 @@ def register_province_function(spark: SparkSession, name: str = "province_id_to_
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(id INT) "
               f"RETURNS STRING RETURN get(array({names}), id)")
     return name
+
+
+def register_province_python_function(spark: SparkSession, name: str = "province_id_to_name_py") -> str:
+    """The same lookup as a Python function, registered by name for SQL text.
+
+    It is an Arrow-batched pandas UDF (whole column batches per call, never a
+    row at a time), for lookups that need Python; the SQL function above is
+    the faster default because it never leaves the JVM.
+    """
+    names = list(PROVINCES)
+
+    @F.pandas_udf("string")
+    def lookup(ids: pd.Series) -> pd.Series:
+        valid = ids.notna() & ids.between(0, len(names) - 1)
+        out = pd.Series([None] * len(ids), index=ids.index, dtype="object")
+        out[valid] = [names[int(i)] for i in ids[valid]]
+        return out
+
+    spark.udf.register(name, lookup)
+    return name
