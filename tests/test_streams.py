@@ -119,3 +119,41 @@ def test_window_closing_and_late_rows_step_by_step(spark, tmp_path):
     run_counts_over_files(spark, source, out, ck, max_files_per_trigger=1)
     got = sorted((r.windowStart, r["count"]) for r in spark.read.parquet(out).collect())
     assert got == [(dt.datetime(1970, 1, 1), 3), (dt.datetime(1970, 1, 1, 0, 0, 15), 4)]
+
+
+def test_generated_click_invariant_survives_restart_and_rescale(spark, tmp_path):
+    """19,000 generated clicks, stopped after 9,000: every emitted window
+    holds 1,000 clicks per page, with or without a change of state partitions."""
+    from tidewater.operators.generate import generate_clicks
+    from tidewater.streaming.clicks import committed_files, open_window_counts, run_counts_over_files
+    rows = generate_clicks(spark, 19000).select(
+        F.lit(0).alias("partition"), F.col("id").alias("offset"), "timestamp", "page", F.lit(1).cast("bigint").alias("weight"))
+    first, rest = rows.where("offset < 9000"), rows.where("offset >= 9000")
+
+    # restart from the checkpoint
+    src, out, ck = str(tmp_path / "a"), str(tmp_path / "a-out"), str(tmp_path / "a-ck")
+    first.write.parquet(src, mode="append")
+    run_counts_over_files(spark, src, out, ck, weighted=True)
+    assert spark.read.parquet(out).count() == 6
+    rest.write.parquet(src, mode="append")
+    run_counts_over_files(spark, src, out, ck, weighted=True)
+    counts = spark.read.parquet(out)
+    assert counts.count() == 18 and {r["count"] for r in counts.collect()} == {1000}
+
+    # a new job with another partition count takes over the open windows
+    src, seeds = str(tmp_path / "b"), str(tmp_path / "b-seeds")
+    old_out, old_ck, new_out, new_ck = (str(tmp_path / n) for n in ["b-out1", "b-ck1", "b-out2", "b-ck2"])
+    saved = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "2")
+        first.write.parquet(src, mode="append")
+        run_counts_over_files(spark, src, old_out, old_ck, weighted=True)
+        rest.write.parquet(src, mode="append")
+        open_window_counts(spark, old_ck).write.parquet(seeds)
+        spark.conf.set("spark.sql.shuffle.partitions", "5")
+        run_counts_over_files(spark, src, new_out, new_ck, weighted=True, extra_source=seeds,
+                              skip_files=committed_files(spark, old_ck))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", saved)
+    both = spark.read.parquet(old_out).unionByName(spark.read.parquet(new_out))
+    assert both.count() == 18 and {r["count"] for r in both.collect()} == {1000}
