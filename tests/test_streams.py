@@ -157,3 +157,14 @@ def test_generated_click_invariant_survives_restart_and_rescale(spark, tmp_path)
         spark.conf.set("spark.sql.shuffle.partitions", saved)
     both = spark.read.parquet(old_out).unionByName(spark.read.parquet(new_out))
     assert both.count() == 18 and {r["count"] for r in both.collect()} == {1000}
+
+
+def test_tumbling_spend_job_upserts_closed_hours(spark, sf001):
+    job = streams.spend_report_tumbling_job(spark, sf001)
+    report = spend.transactions_hourly_from_topic(spark, sf001).drop("n")
+    from tidewater.plans.common import parsed_transactions
+    m = ingest.complete_transactions(parsed_transactions(spark, sf001)).agg(F.max("transaction_time")).first()[0]
+    closed_hours = closed(report.withColumn("_end", F.col("log_ts") + F.expr("INTERVAL 1 HOUR")), "_end", m,
+                          "5 SECONDS").drop("_end")
+    expected = reports.upsert(spend.spend_report_scan(spark, sf001), closed_hours)
+    assert_same_rows(job.toPandas(), expected.toPandas())
