@@ -168,3 +168,21 @@ def test_tumbling_spend_job_upserts_closed_hours(spark, sf001):
                           "5 SECONDS").drop("_end")
     expected = reports.upsert(spend.spend_report_scan(spark, sf001), closed_hours)
     assert_same_rows(job.toPandas(), expected.toPandas())
+
+
+def test_dashboard_refresh_publishes_whole_panels(spark, sf001, tmp_path):
+    import time as _time
+    from tidewater.operators import serving
+    from tidewater.streaming.serving import snapshot_table, start_refresh
+    report = spend.spend_report_scan(spark, sf001)
+    out = snapshot_table(str(tmp_path / "panel"))
+    q = start_refresh(spark, lambda s: serving.spend_dashboard(report, dt.datetime(2026, 3, 3)), out,
+                      str(tmp_path / "ck"), every="1 second")
+    try:
+        deadline = _time.time() + 60
+        while len(out.versions(spark)) < 2 and _time.time() < deadline:
+            _time.sleep(0.5)
+    finally:
+        q.stop()
+    assert len(out.versions(spark)) >= 2
+    assert_same_rows(out.read(spark).toPandas(), serving.spend_dashboard(report, dt.datetime(2026, 3, 3)).toPandas())

@@ -4,6 +4,8 @@
         --output OUT [--event-time] [--checkpointing DIR] [--continuous]
     spark-submit -m tidewater.plans.cli spend-report --input-folder F --input-topic txn_topic \\
         --table OUT --checkpointing DIR [--history F] [--tumbling] [--continuous]
+    spark-submit -m tidewater.plans.cli spend-dashboard --table REPORT --output PANEL \\
+        --checkpointing DIR [--every "5 seconds"]
     spark-submit -m tidewater.plans.cli payment-totals --input-folder F --input-topic pay_topic \\
         --index OUT --checkpointing DIR [--documents F] [--starting latest] [--continuous]
 
@@ -20,7 +22,9 @@ import argparse
 from pyspark.sql import SparkSession
 
 from tidewater.session import configure_streams, scratch_dir, use_utc
+from tidewater.operators import serving
 from tidewater.streaming import clicks, payments, spend
+from tidewater.streaming import serving as serving_streams
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -43,6 +47,11 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--checkpointing", metavar="DIR", required=True)
     s.add_argument("--tumbling", action="store_true")
     s.add_argument("--continuous", action="store_true")
+    d = sub.add_parser("spend-dashboard")
+    d.add_argument("--table", required=True, help="the keyed spend report table")
+    d.add_argument("--output", required=True, help="snapshot table of the gauge panel")
+    d.add_argument("--checkpointing", metavar="DIR", required=True)
+    d.add_argument("--every", default="5 seconds")
     y = sub.add_parser("payment-totals")
     y.add_argument("--input-folder", required=True)
     y.add_argument("--input-topic", default="pay_topic")
@@ -72,6 +81,14 @@ def main(argv: list[str] | None = None) -> None:
                                history=history, quarantine=args.quarantine, tumbling=args.tumbling,
                                trigger=spend.CHECKPOINT_EVERY if args.continuous else None,
                                timeout_s=None if args.continuous else 3600)
+    elif args.job == "spend-dashboard":
+        report = spend.report_table(args.table)
+
+        def panel(session: SparkSession):
+            return serving.spend_dashboard(report.read(session))
+
+        serving_streams.start_refresh(spark, panel, serving_streams.snapshot_table(args.output),
+                                      args.checkpointing, args.every).awaitTermination()
     else:
         docs = spark.read.parquet(f"{args.documents.rstrip('/')}/pay_index_docs.parquet") if args.documents else None
         payments.run_province_totals(spark, args.input_folder, args.input_topic, args.index, args.checkpointing,
