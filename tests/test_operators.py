@@ -186,11 +186,11 @@ def test_transaction_csv_parsing(spark):
     values = ["1,188,2020-01-01 00:12:00", "-2,5,2020-01-01 00:12:00.5", ",333,2026-02-07 01:01:35",
               "4,,2026-02-14 12:30:30", "1,83", "1,83,2026-02-14 13:07:49,extra", "1,12.50,2026-02-14 13:07:49",
               "1,abc,2026-02-14 13:07:49", "1, 5,2026-02-14 13:07:49", "1,5,2026-02-30 10:00:00",
-              "99999999999999999999,5,2026-02-14 13:07:49"]
+              "99999999999999999999,5,2026-02-14 13:07:49", ",abc,2026-02-14 13:07:49"]
     parsed = ingest.parse_transactions(envelope(spark, values))
     reasons = [r.reject_reason for r in parsed.orderBy("offset").collect()]
     assert reasons == [None, None, "empty_field", "empty_field", "field_count", "field_count", "bad_value",
-                       "bad_value", "bad_value", "bad_value", "bad_value"]
+                       "bad_value", "bad_value", "bad_value", "bad_value", "empty_field"]
     table = {r.offset: (r.account_id, r.amount, r.transaction_time) for r in ingest.transactions(parsed).collect()}
     assert table == {0: (1, 188, T(2020, 1, 1, 0, 12)), 1: (-2, 5, T(2020, 1, 1, 0, 12, 0, 500000)),
                      2: (None, 333, T(2026, 2, 7, 1, 1, 35)), 3: (4, None, T(2026, 2, 14, 12, 30, 30))}

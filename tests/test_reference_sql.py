@@ -23,6 +23,7 @@ CASES = [
     (spend.spend_report_upsert, spend.SPEND_REPORT_UPSERT_SQL),
     (spend.top_accounts_by_spend, spend.TOP_ACCOUNTS_BY_SPEND_SQL),
     (spend.transactions_hourly_from_topic, spend.TRANSACTIONS_HOURLY_FROM_TOPIC_SQL),
+    (spend.transactions_ingest_csv, spend.TRANSACTIONS_INGEST_CSV_SQL),
     (payments.payments_ingest_json, payments.PAYMENTS_SQL),
     (payments.payments_with_province, payments.PAYMENTS_WITH_PROVINCE_SQL),
     (payments.province_pay_total, payments.PROVINCE_PAY_TOTAL_SQL),

@@ -135,6 +135,7 @@ def parse_transactions(topic: DataFrame) -> DataFrame:
         integer(a).alias("account_id"),
         integer(m).alias("amount"),
         time.alias("transaction_time"),
+        ((n == 3) & bad).alias("has_bad_value"),
     )
 
 
@@ -143,8 +144,9 @@ TRANSACTION_COLUMNS = ["partition", "offset", "account_id", "amount", "transacti
 
 def transactions(parsed: DataFrame) -> DataFrame:
     """The typed table: good records, and records whose only flaw is an empty
-    field (that field is null).  Other rejects stay out."""
-    return accepted(parsed, TRANSACTION_COLUMNS, allow=(EMPTY_FIELD,))
+    field (that field is null).  A record with any non-empty field that does
+    not parse stays out, even when an empty field is its first reason."""
+    return accepted(parsed.where(~F.col("has_bad_value")), TRANSACTION_COLUMNS, allow=(EMPTY_FIELD,))
 
 
 def complete_transactions(parsed: DataFrame) -> DataFrame:

@@ -70,6 +70,26 @@ WHERE regexp_full_match(a, '[+-]?[0-9]+') AND regexp_full_match(m, '[+-]?[0-9]+'
   AND regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,3})?')
 """
 
+# The typed table: three fields, each empty (null) or valid.
+TRANSACTIONS_INGEST_CSV_SQL = r"""
+WITH f AS (
+  SELECT "partition", "offset", string_split(decode(value), ',') AS p FROM txn_topic
+), g AS (
+  SELECT "partition", "offset", p[1] AS a, p[2] AS m, p[3] AS t FROM f WHERE len(p) = 3
+), v AS (
+  SELECT "partition", "offset",
+         CASE WHEN regexp_full_match(a, '[+-]?[0-9]+') THEN TRY_CAST(a AS BIGINT) END AS account_id,
+         CASE WHEN regexp_full_match(m, '[+-]?[0-9]+') THEN TRY_CAST(m AS BIGINT) END AS amount,
+         CASE WHEN regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,3})?')
+              THEN coalesce(try_strptime(t, '%Y-%m-%d %H:%M:%S.%g'), try_strptime(t, '%Y-%m-%d %H:%M:%S')) END
+           AS transaction_time,
+         a, m, t
+  FROM g
+)
+SELECT "partition", "offset", account_id, amount, transaction_time FROM v
+WHERE (a = '' OR account_id IS NOT NULL) AND (m = '' OR amount IS NOT NULL) AND (t = '' OR transaction_time IS NOT NULL)
+"""
+
 TRANSACTIONS_HOURLY_FROM_TOPIC_SQL = f"""
 WITH t AS ({_TOPIC_TXNS_SQL})
 SELECT account_id, date_trunc('hour', transaction_time) AS log_ts, CAST(sum(amount) AS BIGINT) AS amount,
