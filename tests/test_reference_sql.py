@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.conftest import duck_views, odd_dir
-from tidewater.plans import clicks, payments, rejects, spend
+from tidewater.plans import clicks, generators, payments, rejects, spend, streams
 
 CASES = [
     (clicks.clicks_ingest_json, clicks.CLICKS_SQL),
@@ -24,6 +24,12 @@ CASES = [
     (spend.top_accounts_by_spend, spend.TOP_ACCOUNTS_BY_SPEND_SQL),
     (spend.transactions_hourly_from_topic, spend.TRANSACTIONS_HOURLY_FROM_TOPIC_SQL),
     (spend.transactions_ingest_csv, spend.TRANSACTIONS_INGEST_CSV_SQL),
+    (spend.account_spend_total, spend.ACCOUNT_SPEND_TOTAL_SQL),
+    (spend.account_spend_gauge, spend.ACCOUNT_SPEND_GAUGE_SQL),
+    (spend.spend_dashboard_job, spend.SPEND_DASHBOARD_JOB_SQL),
+    (spend.spend_gauge_from_transactions, spend.SPEND_GAUGE_FROM_TRANSACTIONS_SQL),
+    (spend.transactions_publish_csv, spend.TRANSACTIONS_PUBLISH_CSV_SQL),
+    (clicks.clicks_publish_json, clicks.CLICKS_PUBLISH_JSON_SQL),
     (payments.payments_ingest_json, payments.PAYMENTS_SQL),
     (payments.payments_with_province, payments.PAYMENTS_WITH_PROVINCE_SQL),
     (payments.province_pay_total, payments.PROVINCE_PAY_TOTAL_SQL),
@@ -38,6 +44,28 @@ CASES = [
     (rejects.ingest_rejects_summary, rejects.INGEST_REJECTS_SUMMARY_SQL),
 ]
 
+# Streams and jobs, run to the end of their input.
+JOB_CASES = [
+    (streams.topic_scan, streams.TOPIC_SCAN_SQL),
+    (streams.click_counts_event_time, streams.CLICK_COUNTS_EVENT_TIME_SQL),
+    (streams.click_event_count_job, streams.CLICK_COUNTS_EVENT_TIME_SQL),
+    (streams.click_counts_processing_time, streams.CLICK_COUNTS_PROCESSING_TIME_SQL),
+    (streams.spend_report_tumbling, streams.SPEND_REPORT_TUMBLING_SQL),
+    (streams.spend_report_hourly_stream, spend.SPEND_REPORT_HOURLY_SQL),
+    (streams.spend_report_job, streams.SPEND_REPORT_JOB_SQL),
+    (streams.spend_report_tumbling_job, streams.SPEND_REPORT_TUMBLING_JOB_SQL),
+    (streams.platform_counts_per_minute, streams.PLATFORM_COUNTS_PER_MINUTE_SQL),
+    (generators.click_generator_job, generators.CLICK_GENERATOR_JOB_SQL),
+    (generators.transaction_generator_job, generators.TRANSACTION_GENERATOR_JOB_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", JOB_CASES, ids=[c[0].__name__ for c in JOB_CASES])
+def test_jobs_match_reference_sql(spark, duck, sf001, query, sql):
+    actual = query(spark, sf001).toPandas()
+    expected = duck.execute(sql).df()
+    assert_same_rows(actual, expected, rel=0)
+
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, duck, sf001, query, sql):

@@ -13,6 +13,41 @@ from tidewater.session import scratch_dir
 
 SEED = 42
 
+# Generated clicks, as many as the stored click topic holds.
+CLICK_GENERATOR_JOB_SQL = """
+WITH n AS (SELECT count(*) AS n FROM click_topic),
+g AS (SELECT range AS id FROM n, range(n.n)),
+r AS (SELECT id, make_timestamp((id // 6) * 15 * 1000) AS "timestamp",
+             ['/help', '/index', '/shop', '/jobs', '/about', '/news'][(id % 6) + 1] AS page FROM g)
+SELECT id, "timestamp", page,
+       '{"timestamp":"' || strftime("timestamp", '%d-%m-%Y %H:%M:%S:%g') || '","page":"' || page || '"}' AS value
+FROM r
+"""
+
+# Generated transactions for seed 42: the same draws, the running sum of the gaps.
+TRANSACTION_GENERATOR_JOB_SQL = """
+WITH n AS (SELECT count(*) AS n FROM account_txns),
+g AS (SELECT range AS id FROM n, range(n.n)),
+d AS (
+  SELECT id,
+         (((id + CAST(42 * 97 + 1 AS BIGINT) * 1000003) * 48271) % 2147483647) AS x1,
+         (((id + CAST(42 * 97 + 2 AS BIGINT) * 1000003) * 48271) % 2147483647) AS x2
+  FROM g
+), r AS (
+  SELECT id, id % 5 + 1 AS account_id, ((x1 * x1) % 2147483647) % 1000 AS amount,
+         CASE WHEN id = 0 THEN 0 ELSE 300 + ((x2 * x2) % 2147483647) % 58 + 1 END AS gap
+  FROM d
+), t AS (
+  SELECT id, account_id, amount,
+         TIMESTAMP '2000-01-01 01:00:00' + to_seconds(sum(gap) OVER (ORDER BY id)) AS transaction_time
+  FROM r
+)
+SELECT id, account_id, amount, transaction_time,
+       unhex(lpad(hex(account_id), 16, '0')) AS key,
+       CAST(account_id AS VARCHAR) || ',' || CAST(amount AS VARCHAR) || ',' || strftime(transaction_time, '%Y-%m-%d %H:%M:%S') AS value
+FROM t
+"""
+
 
 def _publish(spark: SparkSession, rows: DataFrame, name: str, key: str | None = None,
              timestamp: str | None = None, topic: str | None = None) -> DataFrame:

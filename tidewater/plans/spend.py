@@ -56,8 +56,45 @@ r AS (SELECT account_id, value, row_number() OVER (ORDER BY value DESC, account_
 SELECT CAST(rnk AS INTEGER) AS rank, account_id, value FROM r WHERE rnk <= 10
 """
 
+# One point per account; the query time is the end of the newest stored hour.
+ACCOUNT_SPEND_TOTAL_SQL = f"""
+WITH h AS ({SPEND_REPORT_SCAN_SQL})
+SELECT (SELECT max(log_ts) FROM h) + INTERVAL 1 HOUR AS "time", CAST(account_id AS VARCHAR) AS metric,
+       CAST(sum(amount) AS BIGINT) AS value
+FROM h GROUP BY account_id
+"""
+
+ACCOUNT_SPEND_GAUGE_SQL = f"""
+WITH s AS ({ACCOUNT_SPEND_TOTAL_SQL})
+SELECT metric, avg(value) AS mean, CASE WHEN avg(value) >= 80 THEN 'red' ELSE 'green' END AS band
+FROM s GROUP BY metric
+"""
+
+SPEND_DASHBOARD_JOB_SQL = f"""
+WITH s AS ({ACCOUNT_SPEND_TOTAL_SQL})
+SELECT "time", metric, value, CAST(value AS DOUBLE) AS mean, CASE WHEN value >= 80 THEN 'red' ELSE 'green' END AS band
+FROM s
+"""
+
+SPEND_GAUGE_FROM_TRANSACTIONS_SQL = f"""
+WITH h AS ({SPEND_REPORT_HOURLY_SQL})
+SELECT (SELECT max(log_ts) FROM h) + INTERVAL 1 HOUR AS "time", CAST(account_id AS VARCHAR) AS metric,
+       CAST(sum(amount) AS BIGINT) AS value,
+       CASE WHEN sum(amount) >= 80 THEN 'red' ELSE 'green' END AS band
+FROM h GROUP BY account_id
+"""
+
+# Complete transactions as keyed CSV records, to the second.
+TRANSACTIONS_PUBLISH_CSV_SQL = f"""
+WITH t AS ({_COMPLETE_TXNS_SQL})
+SELECT unhex(lpad(hex(account_id), 16, '0')) AS key,
+       CAST(account_id AS VARCHAR) || ',' || CAST(amount AS VARCHAR) || ',' || strftime(transaction_time, '%Y-%m-%d %H:%M:%S') AS value,
+       transaction_time AS "timestamp"
+FROM t
+"""
+
 # Transactions from the CSV topic: exactly three fields, all present and valid.
-_TOPIC_TXNS_SQL = r"""
+TOPIC_TRANSACTIONS_SQL = r"""
 WITH f AS (
   SELECT string_split(decode(value), ',') AS p FROM txn_topic
 ), g AS (
@@ -91,7 +128,7 @@ WHERE (a = '' OR account_id IS NOT NULL) AND (m = '' OR amount IS NOT NULL) AND
 """
 
 TRANSACTIONS_HOURLY_FROM_TOPIC_SQL = f"""
-WITH t AS ({_TOPIC_TXNS_SQL})
+WITH t AS ({TOPIC_TRANSACTIONS_SQL})
 SELECT account_id, date_trunc('hour', transaction_time) AS log_ts, CAST(sum(amount) AS BIGINT) AS amount,
        CAST(count(*) AS BIGINT) AS n
 FROM t WHERE account_id IS NOT NULL AND amount IS NOT NULL AND transaction_time IS NOT NULL GROUP BY 1, 2

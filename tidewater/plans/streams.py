@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.times import parse_event_time
+from tidewater.plans import clicks as click_plans
+from tidewater.plans import payments as pay_plans
+from tidewater.plans import spend as spend_plans
 from tidewater.operators import ingest, reports, windows
 from tidewater.operators.documents import TOTALS_INDEX
 from tidewater.operators.serving import document_fields
@@ -24,6 +27,70 @@ from tidewater.streaming import spend as spend_jobs
 from tidewater.streaming.runner import UPDATE, await_all, start_foreach_batch, start_to_files
 
 
+# What the streams hold once their input is consumed, stated over the tables.
+
+TOPIC_SCAN_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp" FROM click_topic
+"""
+
+# Windows whose end is at most the largest valid event time minus 200 ms.
+CLICK_COUNTS_EVENT_TIME_SQL = f"""
+WITH s AS ({click_plans.CLICK_STATS_ROWS_SQL}),
+v AS ({click_plans.CLICKS_SQL}),
+m AS (SELECT max("timestamp") AS mx FROM v WHERE "timestamp" IS NOT NULL AND page IS NOT NULL)
+SELECT s.* FROM s, m WHERE s."windowEnd" <= m.mx - INTERVAL 200 MILLISECOND
+"""
+
+# Windows of the broker append time, every one emitted at the end of input.
+CLICK_COUNTS_PROCESSING_TIME_SQL = """
+WITH obj AS (
+  SELECT timezone('UTC', "timestamp") AS arrival, decode(value) AS v FROM click_topic
+  WHERE json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+), c AS (SELECT arrival, json_extract_string(v, '$.page') AS page FROM obj),
+w AS (SELECT make_timestamp(CAST(floor(epoch_us(arrival) / 15000000) AS BIGINT) * 15000000) AS ws, page
+      FROM c WHERE page IS NOT NULL)
+SELECT ws AS "windowStart", ws + INTERVAL 15 SECOND AS "windowEnd", page, CAST(count(*) AS BIGINT) AS "count"
+FROM w GROUP BY ws, page
+"""
+
+SPEND_REPORT_TUMBLING_SQL = f"""
+WITH h AS ({spend_plans.SPEND_REPORT_HOURLY_SQL}),
+m AS (SELECT max(timezone('UTC', transaction_time)) AS mx FROM account_txns
+      WHERE account_id IS NOT NULL AND amount IS NOT NULL AND transaction_time IS NOT NULL)
+SELECT h.* FROM h, m WHERE h.log_ts + INTERVAL 1 HOUR <= m.mx - INTERVAL 5 SECOND
+"""
+
+# The stored report after upserting the hourly report of the CSV topic.
+SPEND_REPORT_JOB_SQL = f"""
+WITH b AS (SELECT account_id, log_ts, amount FROM ({spend_plans.TRANSACTIONS_HOURLY_FROM_TOPIC_SQL}) x),
+h AS ({spend_plans.SPEND_REPORT_SCAN_SQL})
+SELECT * FROM b
+UNION ALL
+SELECT h.* FROM h WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.account_id = h.account_id AND b.log_ts = h.log_ts)
+"""
+
+# The same with only the hours closed by a 5 s watermark behind the newest valid time.
+SPEND_REPORT_TUMBLING_JOB_SQL = f"""
+WITH t AS ({spend_plans.TOPIC_TRANSACTIONS_SQL}),
+m AS (SELECT max(transaction_time) AS mx FROM t
+      WHERE account_id IS NOT NULL AND amount IS NOT NULL AND transaction_time IS NOT NULL),
+r AS (SELECT account_id, log_ts, amount FROM ({spend_plans.TRANSACTIONS_HOURLY_FROM_TOPIC_SQL}) x),
+b AS (SELECT r.* FROM r, m WHERE r.log_ts + INTERVAL 1 HOUR <= m.mx - INTERVAL 5 SECOND),
+h AS ({spend_plans.SPEND_REPORT_SCAN_SQL})
+SELECT * FROM b
+UNION ALL
+SELECT h.* FROM h WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.account_id = h.account_id AND b.log_ts = h.log_ts)
+"""
+
+PLATFORM_COUNTS_PER_MINUTE_SQL = f"""
+WITH w AS ({pay_plans.PLATFORM_COUNTS_PER_MINUTE_BATCH_SQL}),
+p AS ({pay_plans.PAYMENT_CREATE_TIME_PARSE_SQL}), q AS ({pay_plans.PAYMENTS_SQL}),
+m AS (SELECT max(p.create_ts) AS mx FROM p JOIN q USING ("partition", "offset")
+      WHERE p.create_ts IS NOT NULL AND q."payPlatform" IS NOT NULL)
+SELECT w.* FROM w, m WHERE w."windowEnd" <= m.mx - INTERVAL 5 SECOND
+"""
+
+
 def topic_scan(spark: SparkSession, folder: str, topic: str = CLICK_TOPIC, starting: str = "earliest",
                max_files_per_trigger: int | None = None) -> DataFrame:
     """A stored topic read as an unbounded table of envelopes, to its end."""
