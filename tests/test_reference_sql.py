@@ -30,6 +30,12 @@ CASES = [
     (spend.spend_gauge_from_transactions, spend.SPEND_GAUGE_FROM_TRANSACTIONS_SQL),
     (spend.transactions_publish_csv, spend.TRANSACTIONS_PUBLISH_CSV_SQL),
     (clicks.clicks_publish_json, clicks.CLICKS_PUBLISH_JSON_SQL),
+    (payments.province_udf_sql, payments.PROVINCE_UDF_SQL_SQL),
+    (payments.payments_publish_json, payments.PAYMENTS_PUBLISH_JSON_SQL),
+    (payments.province_pay_per_minute, payments.PROVINCE_PAY_PER_MINUTE_SQL),
+    (clicks.clicks_quarantine, rejects.CLICKS_QUARANTINE_SQL),
+    (payments.payments_quarantine, rejects.PAYMENTS_QUARANTINE_SQL),
+    (spend.transactions_quarantine, rejects.TRANSACTIONS_QUARANTINE_SQL),
     (payments.payments_ingest_json, payments.PAYMENTS_SQL),
     (payments.payments_with_province, payments.PAYMENTS_WITH_PROVINCE_SQL),
     (payments.province_pay_total, payments.PROVINCE_PAY_TOTAL_SQL),
@@ -48,6 +54,7 @@ CASES = [
 JOB_CASES = [
     (streams.topic_scan, streams.TOPIC_SCAN_SQL),
     (streams.click_counts_event_time, streams.CLICK_COUNTS_EVENT_TIME_SQL),
+    (streams.click_stats_publish_json, streams.CLICK_STATS_PUBLISH_JSON_SQL),
     (streams.click_event_count_job, streams.CLICK_COUNTS_EVENT_TIME_SQL),
     (streams.click_counts_processing_time, streams.CLICK_COUNTS_PROCESSING_TIME_SQL),
     (streams.spend_report_tumbling, streams.SPEND_REPORT_TUMBLING_SQL),

@@ -38,6 +38,22 @@ SELECT "partition", "offset", {_PROVINCE_SQL} AS province, "payAmount"
 FROM p WHERE "provinceId" BETWEEN 0 AND 6
 """
 
+# Every payment with the looked-up name; null for a null or unknown id.
+PROVINCE_UDF_SQL_SQL = f"""
+WITH p AS ({PAYMENTS_SQL})
+SELECT "partition", "offset", CASE WHEN "provinceId" BETWEEN 0 AND 6 THEN {_PROVINCE_SQL} END AS province, "payAmount"
+FROM p
+"""
+
+PAYMENTS_PUBLISH_JSON_SQL = f"""
+WITH p AS ({PAYMENTS_SQL})
+SELECT "partition", "offset",
+       json_object('createTime', "createTime", 'orderId', "orderId", 'payAmount', "payAmount",
+                   'payPlatform', "payPlatform", 'provinceId', "provinceId")::VARCHAR AS value
+FROM p
+"""
+
+
 PROVINCE_PAY_TOTAL_SQL = f"""
 WITH p AS ({PAYMENTS_WITH_PROVINCE_SQL})
 SELECT province, sum("payAmount") AS pay_amount FROM p GROUP BY province
@@ -74,6 +90,14 @@ SELECT date_trunc('minute', create_ts) AS "windowStart", date_trunc('minute', cr
 FROM j GROUP BY 1, 2, 3
 """
 
+PROVINCE_PAY_PER_MINUTE_SQL = f"""
+WITH t AS ({PAYMENT_CREATE_TIME_PARSE_SQL}), p AS ({PAYMENTS_WITH_PROVINCE_SQL}),
+j AS (SELECT t.create_ts, p.province, p."payAmount" FROM t JOIN p USING ("partition", "offset") WHERE t.create_ts IS NOT NULL)
+SELECT date_trunc('minute', create_ts) AS "windowStart", date_trunc('minute', create_ts) + INTERVAL 1 MINUTE AS "windowEnd",
+       province, sum("payAmount") AS pay_amount, CAST(count(*) AS BIGINT) AS n
+FROM j GROUP BY 1, 2, 3
+"""
+
 # Documents of the platform_pay_amount_* indices with their fields.
 PAY_INDEX_WILDCARD_SCAN_SQL = """
 SELECT _index, _id, json_extract_string(_source, '$.province') AS province,

@@ -41,6 +41,16 @@ m AS (SELECT max("timestamp") AS mx FROM v WHERE "timestamp" IS NOT NULL AND pag
 SELECT s.* FROM s, m WHERE s."windowEnd" <= m.mx - INTERVAL 200 MILLISECOND
 """
 
+# The closed windows as JSON records of the output topic.
+CLICK_STATS_PUBLISH_JSON_SQL = f"""
+WITH s AS ({CLICK_COUNTS_EVENT_TIME_SQL})
+SELECT "windowStart", page,
+       '{{"windowStart":"' || strftime("windowStart", '%d-%m-%Y %H:%M:%S:%g') || '","windowEnd":"'
+       || strftime("windowEnd", '%d-%m-%Y %H:%M:%S:%g') || '","page":' || to_json(page)::VARCHAR
+       || ',"count":' || CAST("count" AS VARCHAR) || '}}' AS value
+FROM s
+"""
+
 # Windows of the broker append time, every one emitted at the end of input.
 CLICK_COUNTS_PROCESSING_TIME_SQL = """
 WITH obj AS (
