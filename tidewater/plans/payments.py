@@ -133,6 +133,7 @@ def payments_ingest_json(spark: SparkSession, folder: str, view: str = "payment_
 
 
 def payments_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment records set aside (not a JSON object, or a bad province id), with envelope and reason."""
     return ingest.quarantined(parsed_payments(spark, folder))
 
 
@@ -215,14 +216,17 @@ def pay_index_wildcard_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_provinces_by_sum(spark: SparkSession, folder: str) -> DataFrame:
+    """Top seven provinces by stored pay_amount summed over all platform_pay_amount_* indices."""
     return serving.province_ranking(pay_index_wildcard_scan(spark, folder), "sum", 7)
 
 
 def top_provinces_by_max(spark: SparkSession, folder: str) -> DataFrame:
+    """Top seven provinces by their largest stored pay_amount over those indices."""
     return serving.province_ranking(pay_index_wildcard_scan(spark, folder), "max", 7)
 
 
 def province_pay_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each of the top seven provinces' share of their summed total (the pie)."""
     return serving.province_shares(top_provinces_by_sum(spark, folder))
 
 

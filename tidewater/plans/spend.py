@@ -178,6 +178,7 @@ def transactions_ingest_csv(spark: SparkSession, folder: str, view: str = "trans
 
 
 def transactions_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV transaction records set aside, with their envelope and the first reason."""
     return ingest.quarantined(parsed_transactions(spark, folder))
 
 
