@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.conftest import duck_views, odd_dir
-from tidewater.plans import clicks, generators, payments, rejects, spend, streams
+from tidewater.plans import clicks, generators, payments, quality, rejects, spend, streams
 
 CASES = [
     (clicks.clicks_ingest_json, clicks.CLICKS_SQL),
@@ -48,6 +48,8 @@ CASES = [
     (payments.top_provinces_by_max, payments.TOP_PROVINCES_BY_MAX_SQL),
     (payments.province_pay_share, payments.PROVINCE_PAY_SHARE_SQL),
     (rejects.ingest_rejects_summary, rejects.INGEST_REJECTS_SUMMARY_SQL),
+    (quality.txn_key_check, quality.TXN_KEY_CHECK_SQL),
+    (quality.topic_resent_values, quality.TOPIC_RESENT_VALUES_SQL),
 ]
 
 # Streams and jobs, run to the end of their input.
