@@ -186,3 +186,13 @@ def test_dashboard_refresh_publishes_whole_panels(spark, sf001, tmp_path):
         q.stop()
     assert len(out.versions(spark)) >= 2
     assert_same_rows(out.read(spark).toPandas(), serving.spend_dashboard(report, dt.datetime(2026, 3, 3)).toPandas())
+
+
+def test_bounded_lateness_update_report_equals_batch_when_nothing_is_that_late(spark, sf001, tmp_path):
+    from tidewater.sources import read_table_stream
+    from tidewater.streaming.runner import await_all
+    from tidewater.streaming.spend import report_table, start_report
+    out = report_table(str(tmp_path / "report"))
+    txns = read_table_stream(spark, sf001, "account_txns")
+    await_all(start_report(spark, txns, out, str(tmp_path / "ck"), max_lateness="365 days"))
+    assert_same_rows(out.read(spark).toPandas(), spend.spend_report_hourly(spark, sf001).toPandas())

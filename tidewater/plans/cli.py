@@ -46,6 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--quarantine")
     s.add_argument("--checkpointing", metavar="DIR", required=True)
     s.add_argument("--tumbling", action="store_true")
+    s.add_argument("--max-lateness", help='bound the report state, e.g. "7 days"; older rows stop counting')
     s.add_argument("--continuous", action="store_true")
     d = sub.add_parser("spend-dashboard")
     d.add_argument("--table", required=True, help="the keyed spend report table")
@@ -79,6 +80,7 @@ def main(argv: list[str] | None = None) -> None:
         history = spark.read.parquet(f"{args.history.rstrip('/')}/spend_history.parquet") if args.history else None
         spend.run_spend_report(spark, args.input_folder, args.input_topic, args.table, args.checkpointing,
                                history=history, quarantine=args.quarantine, tumbling=args.tumbling,
+                               max_lateness=args.max_lateness,
                                trigger=spend.CHECKPOINT_EVERY if args.continuous else None,
                                timeout_s=None if args.continuous else 3600)
     elif args.job == "spend-dashboard":
