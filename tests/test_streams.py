@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
@@ -196,3 +198,15 @@ def test_bounded_lateness_update_report_equals_batch_when_nothing_is_that_late(s
     txns = read_table_stream(spark, sf001, "account_txns")
     await_all(start_report(spark, txns, out, str(tmp_path / "ck"), max_lateness="365 days"))
     assert_same_rows(out.read(spark).toPandas(), spend.spend_report_hourly(spark, sf001).toPandas())
+
+
+def test_a_failing_stream_stops_its_siblings(spark, sf001, tmp_path):
+    from tidewater.sources import read_topic_stream
+    from tidewater.streaming.runner import await_all, heartbeat, start_to_files
+    strict = ingest.strict(ingest.parse_clicks(read_topic_stream(spark, sf001, "click_topic")), "click")
+    failing = start_to_files(strict.select("partition", "offset"), str(tmp_path / "a"), str(tmp_path / "ca"))
+    running = start_to_files(heartbeat(spark, "t"), str(tmp_path / "b"), str(tmp_path / "cb"),
+                             trigger={"processingTime": "1 second"})
+    with pytest.raises(Exception, match="malformed click record"):
+        await_all(running, failing, timeout_s=120)
+    assert not running.isActive and not failing.isActive

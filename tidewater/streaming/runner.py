@@ -30,13 +30,27 @@ def start_foreach_batch(df: DataFrame, fn, checkpoint: str, mode: str = UPDATE,
     return _writer(df, checkpoint, mode, trigger, name).foreachBatch(fn).start()
 
 
-def await_all(*queries: StreamingQuery, timeout_s: float | None = None) -> None:
-    """Wait for queries that stop by themselves (``availableNow``) and surface
-    their failures."""
-    for q in queries:
-        q.awaitTermination(timeout_s) if timeout_s else q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
+def await_all(*queries: StreamingQuery, timeout_s: float | None = None, poll_s: float = 1.0) -> None:
+    """Wait until every query has stopped by itself (``availableNow``), or
+    forever for continuous ones.  The first failure of any query stops the
+    others and is raised, and so is running past ``timeout_s``."""
+    deadline = None if timeout_s is None else time.time() + timeout_s
+    try:
+        while True:
+            for q in queries:
+                if q.exception() is not None:
+                    raise q.exception()
+            active = [q for q in queries if q.isActive]
+            if not active:
+                return
+            if deadline is not None and time.time() > deadline:
+                raise TimeoutError(f"streams still running after {timeout_s} s")
+            active[0].awaitTermination(poll_s)
+    except BaseException:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+        raise
 
 
 def heartbeat(spark: SparkSession, time_col: str, rows_per_second: int = 1) -> DataFrame:
