@@ -66,6 +66,7 @@ JOB_CASES = [
     (streams.platform_counts_per_minute, streams.PLATFORM_COUNTS_PER_MINUTE_SQL),
     (generators.click_generator_job, generators.CLICK_GENERATOR_JOB_SQL),
     (generators.transaction_generator_job, generators.TRANSACTION_GENERATOR_JOB_SQL),
+    (generators.payment_generator_job, generators.PAYMENT_GENERATOR_JOB_SQL),
 ]
 
 

@@ -48,6 +48,29 @@ SELECT id, account_id, amount, transaction_time,
 FROM t
 """
 
+# Generated payments for seed 42, half a second apart from the first append second.
+PAYMENT_GENERATOR_JOB_SQL = """
+WITH s AS (SELECT count(*) AS n, date_trunc('second', min(timezone('UTC', "timestamp"))) AS start FROM pay_topic),
+g AS (SELECT range AS id, s.start FROM s, range(s.n)),
+d AS (
+  SELECT id, start,
+         (((id + CAST(42 * 97 + 1 AS BIGINT) * 1000003) * 48271) % 2147483647) AS x1,
+         (((id + CAST(42 * 97 + 2 AS BIGINT) * 1000003) * 48271) % 2147483647) AS x2,
+         (((id + CAST(42 * 97 + 3 AS BIGINT) * 1000003) * 48271) % 2147483647) AS x3
+  FROM g
+), r AS (
+  SELECT CAST(epoch(start) AS BIGINT) + 1 + id AS "orderId",
+         strftime(start + to_microseconds(id * 500000), '%Y-%m-%d %H:%M:%S') AS "createTime",
+         CAST((x1 * x1) % 2147483647 AS DOUBLE) / 2147483647.0 * 100000.0 AS "payAmount",
+         CAST(CASE WHEN ((x2 * x2) % 2147483647) % 10 < 9 THEN 0 ELSE 1 END AS INTEGER) AS "payPlatform",
+         CAST(((x3 * x3) % 2147483647) % 7 AS INTEGER) AS "provinceId"
+  FROM d
+)
+SELECT *, json_object('createTime', "createTime", 'orderId', "orderId", 'payAmount', "payAmount",
+                      'payPlatform', "payPlatform", 'provinceId', "provinceId")::VARCHAR AS value
+FROM r
+"""
+
 
 def _publish(spark: SparkSession, rows: DataFrame, name: str, key: str | None = None,
              timestamp: str | None = None, topic: str | None = None) -> DataFrame:
@@ -81,6 +104,6 @@ def payment_generator_job(spark: SparkSession, folder: str, topic: str = "pay_to
     prepare(spark)
     stored = table(spark, folder, topic)
     n = stored.count()
-    start = stored.select(F.date_trunc("second", F.min("timestamp"))).first()[0]
+    start = stored.select(F.date_trunc("second", F.min("timestamp"))).scalar()
     rows = generate.generate_payments(spark, n, start, SEED)
     return _publish(spark, rows, "payment_generator_job", topic="pay-json")
