@@ -1,12 +1,12 @@
 """Command-line entry points for the three streaming jobs.
 
-    spark-submit -m tidewater.plans.cli click-count --input-folder F --input-topic click_topic \\
+    tidewater click-count --input-folder F --input-topic click_topic \\
         --output OUT [--event-time] [--checkpointing DIR] [--continuous]
-    spark-submit -m tidewater.plans.cli spend-report --input-folder F --input-topic txn_topic \\
+    tidewater spend-report --input-folder F --input-topic txn_topic \\
         --table OUT --checkpointing DIR [--history F] [--tumbling] [--continuous]
-    spark-submit -m tidewater.plans.cli spend-dashboard --table REPORT --output PANEL \\
+    tidewater spend-dashboard --table REPORT --output PANEL \\
         --checkpointing DIR [--every "5 seconds"]
-    spark-submit -m tidewater.plans.cli payment-totals --input-folder F --input-topic pay_topic \\
+    tidewater payment-totals --input-folder F --input-topic pay_topic \\
         --index OUT --checkpointing DIR [--documents F] [--starting latest] [--continuous]
 
 Without ``--continuous`` a job consumes what the topic holds and stops;
