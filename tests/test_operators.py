@@ -325,3 +325,25 @@ def test_document_ids_and_upsert_versions(spark):
 def test_top_k_ranks_ties_by_key(spark):
     df = spark.createDataFrame([("b", 3), ("a", 3), ("c", 1)], "k STRING, v BIGINT")
     assert [(r.rank, r.k) for r in top_k(df, "k", "v", 2).orderBy("rank").collect()] == [(1, "a"), (2, "b")]
+
+
+def test_partitioned_merge_recovers_from_a_crash_after_staging(spark, tmp_path, monkeypatch):
+    from tidewater.streaming.spend import report_table
+    table = report_table(str(tmp_path / "report"))
+    history = spark.createDataFrame([(1, T(2020, 1, 1), 10), (2, T(2020, 1, 2), 20)], "account_id BIGINT, log_ts TIMESTAMP, amount BIGINT")
+    table.seed(spark, history)
+    batch = spark.createDataFrame([(1, T(2020, 1, 1), 15), (3, T(2020, 1, 1, 5), 7)], "account_id BIGINT, log_ts TIMESTAMP, amount BIGINT")
+    real_swap = type(table)._overwrite_partitions
+
+    def crash(self, df):
+        raise RuntimeError("lost the driver")
+
+    monkeypatch.setattr(type(table), "_overwrite_partitions", crash)
+    with pytest.raises(RuntimeError):
+        table.merge(batch, 0)
+    monkeypatch.setattr(type(table), "_overwrite_partitions", real_swap)
+    # The replay must not need the batch again: its staged merge is reused.
+    poisoned = batch.select("account_id", F.raise_error(F.lit("batch recomputed")).cast("timestamp").alias("log_ts"), "amount")
+    table.merge(poisoned, 0)
+    got = sorted((r.account_id, r.log_ts, r.amount) for r in table.read(spark).collect())
+    assert got == [(1, T(2020, 1, 1), 15), (2, T(2020, 1, 2), 20), (3, T(2020, 1, 1, 5), 7)]
