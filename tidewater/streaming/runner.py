@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,32 @@ from pyspark.sql.streaming import StreamingQuery
 APPEND, UPDATE = "append", "update"
 
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def sized_state(spark: SparkSession):
+    """Start streams with at most twice as many state partitions as the
+    cluster has cores.
+
+    A stateful stream fixes its partition count at its first start, and
+    adaptive execution cannot coalesce streaming shuffles, so every extra
+    partition costs a task and a state-store commit in every micro-batch.
+    The session's own setting is used when it is smaller.  The query runs on
+    a copy of the session taken at start, so the setting is restored at once.
+    """
+    configured = spark.conf.get(SHUFFLE_PARTITIONS)
+    cap = 2 * spark.sparkContext.defaultParallelism
+    if not configured.isdigit() or int(configured) <= cap:
+        yield
+        return
+    spark.conf.set(SHUFFLE_PARTITIONS, str(cap))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, configured)
+
+
 def _writer(df: DataFrame, checkpoint: str, mode: str, trigger: dict | None, name: str | None):
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     if name:
@@ -22,12 +49,14 @@ def start_to_files(df: DataFrame, path: str, checkpoint: str, fmt: str = "parque
                    trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
     """Append a stream to a file sink.  The sink's own log makes a replayed
     batch idempotent, so delivery into the folder is exactly once."""
-    return _writer(df, checkpoint, APPEND, trigger, name).format(fmt).option("path", path).start()
+    with sized_state(df.sparkSession):
+        return _writer(df, checkpoint, APPEND, trigger, name).format(fmt).option("path", path).start()
 
 
 def start_foreach_batch(df: DataFrame, fn, checkpoint: str, mode: str = UPDATE,
                         trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
-    return _writer(df, checkpoint, mode, trigger, name).foreachBatch(fn).start()
+    with sized_state(df.sparkSession):
+        return _writer(df, checkpoint, mode, trigger, name).foreachBatch(fn).start()
 
 
 def await_all(*queries: StreamingQuery, timeout_s: float | None = None, poll_s: float = 1.0) -> None:
