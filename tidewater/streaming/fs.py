@@ -49,3 +49,9 @@ def delete(spark: SparkSession, path: str) -> None:
     """Delete a folder this code created itself."""
     fs, hpath = _fs(spark, path)
     fs.delete(hpath, True)
+
+
+def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
+    """Set a file's modification time; file streams take new files in that order."""
+    fs, hpath = _fs(spark, path)
+    fs.setTimes(hpath, int(millis), -1)
