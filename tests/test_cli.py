@@ -32,3 +32,11 @@ def test_spend_and_payment_jobs(spark, tmp_path):
               "--documents", folder, "--checkpointing", str(tmp_path / "ck2")])
     docs = spark.read.parquet(str(tmp_path / "index" / "live"))
     assert docs.where(F.col("_index") == "platform_pay_amount_1").count() >= 7
+
+
+def test_kafka_input_reaches_the_kafka_reader(spark, tmp_path):
+    import pytest
+    # No broker and no Kafka connector here: the job must get as far as asking Spark for the Kafka source.
+    with pytest.raises(Exception, match="(?i)kafka"):
+        cli.main(["click-count", "--kafka-servers", "localhost:9", "--input-topic", "clicks",
+                  "--output", "click-output", "--event-time", "--checkpointing", str(tmp_path / "ck")])

@@ -31,7 +31,8 @@ def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="tidewater")
     sub = p.add_subparsers(dest="job", required=True)
     c = sub.add_parser("click-count")
-    c.add_argument("--input-folder", required=True)
+    c.add_argument("--input-folder", help="folder of stored topics (when not reading Kafka)")
+    c.add_argument("--kafka-servers", help="read (and for click-count write) Kafka topics instead")
     c.add_argument("--input-topic", default="click_topic")
     c.add_argument("--output", required=True)
     c.add_argument("--quarantine")
@@ -39,7 +40,8 @@ def _parser() -> argparse.ArgumentParser:
     c.add_argument("--checkpointing", metavar="DIR")
     c.add_argument("--continuous", action="store_true")
     s = sub.add_parser("spend-report")
-    s.add_argument("--input-folder", required=True)
+    s.add_argument("--input-folder", help="folder of stored topics (when not reading Kafka)")
+    s.add_argument("--kafka-servers", help="read (and for click-count write) Kafka topics instead")
     s.add_argument("--input-topic", default="txn_topic")
     s.add_argument("--table", required=True)
     s.add_argument("--history", help="folder holding spend_history.parquet to seed the table")
@@ -54,7 +56,8 @@ def _parser() -> argparse.ArgumentParser:
     d.add_argument("--checkpointing", metavar="DIR", required=True)
     d.add_argument("--every", default="5 seconds")
     y = sub.add_parser("payment-totals")
-    y.add_argument("--input-folder", required=True)
+    y.add_argument("--input-folder", help="folder of stored topics (when not reading Kafka)")
+    y.add_argument("--kafka-servers", help="read (and for click-count write) Kafka topics instead")
     y.add_argument("--input-topic", default="pay_topic")
     y.add_argument("--index", required=True)
     y.add_argument("--documents", help="folder holding pay_index_docs.parquet to seed the index")
@@ -66,7 +69,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.job != "spend-dashboard" and not (args.input_folder or args.kafka_servers):
+        parser.error("give --input-folder or --kafka-servers")
     spark = SparkSession.builder.appName(f"tidewater-{args.job}").getOrCreate()
     use_utc(spark)
     configure_streams(spark)
@@ -75,12 +81,13 @@ def main(argv: list[str] | None = None) -> None:
         trigger = {"processingTime": "1 second"} if args.continuous else None
         clicks.run_click_event_count(spark, args.input_folder, args.input_topic, args.output, checkpoint,
                                      quarantine=args.quarantine, event_time=args.event_time, trigger=trigger,
-                                     timeout_s=None if args.continuous else 3600)
+                                     timeout_s=None if args.continuous else 3600,
+                                     kafka_servers=args.kafka_servers)
     elif args.job == "spend-report":
         history = spark.read.parquet(f"{args.history.rstrip('/')}/spend_history.parquet") if args.history else None
         spend.run_spend_report(spark, args.input_folder, args.input_topic, args.table, args.checkpointing,
                                history=history, quarantine=args.quarantine, tumbling=args.tumbling,
-                               max_lateness=args.max_lateness,
+                               max_lateness=args.max_lateness, kafka_servers=args.kafka_servers,
                                trigger=spend.CHECKPOINT_EVERY if args.continuous else None,
                                timeout_s=None if args.continuous else 3600)
     elif args.job == "spend-dashboard":
@@ -96,7 +103,8 @@ def main(argv: list[str] | None = None) -> None:
         payments.run_province_totals(spark, args.input_folder, args.input_topic, args.index, args.checkpointing,
                                      docs=docs, quarantine=args.quarantine, starting=args.starting,
                                      trigger={"processingTime": "1 second"} if args.continuous else None,
-                                     timeout_s=None if args.continuous else 3600)
+                                     timeout_s=None if args.continuous else 3600,
+                                     kafka_servers=args.kafka_servers)
 
 
 if __name__ == "__main__":

@@ -75,3 +75,26 @@ def read_kafka_stream(spark: SparkSession, servers: str, topic: str, *,
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
     return reader.load().select(*_ENVELOPE_COLUMNS)
+
+
+def read_kafka(spark: SparkSession, servers: str, topic: str) -> DataFrame:
+    """A Kafka topic, whole (earliest to latest offsets), as a bounded table of envelopes."""
+    return (spark.read.format("kafka").option("kafka.bootstrap.servers", servers)
+            .option("subscribe", topic).option("startingOffsets", "earliest")
+            .option("endingOffsets", "latest").load().select(*_ENVELOPE_COLUMNS))
+
+
+def topic_stream(spark: SparkSession, folder: str | None, name: str, *, kafka_servers: str | None = None,
+                 starting: str = "earliest", max_per_trigger: int | None = None) -> DataFrame:
+    """The topic ``name`` as a stream: from Kafka when ``kafka_servers`` is
+    given (``max_per_trigger`` counts records), else the stored copy in
+    ``folder`` (``max_per_trigger`` counts files)."""
+    if kafka_servers:
+        return read_kafka_stream(spark, kafka_servers, name, starting=starting,
+                                 max_offsets_per_trigger=max_per_trigger)
+    return read_topic_stream(spark, folder, name, starting=starting, max_files_per_trigger=max_per_trigger)
+
+
+def topic_table(spark: SparkSession, folder: str | None, name: str, *, kafka_servers: str | None = None) -> DataFrame:
+    """The topic ``name`` as a bounded table, from Kafka or the stored copy."""
+    return read_kafka(spark, kafka_servers, name) if kafka_servers else read_topic(spark, folder, name)

@@ -53,6 +53,15 @@ def start_to_files(df: DataFrame, path: str, checkpoint: str, fmt: str = "parque
         return _writer(df, checkpoint, APPEND, trigger, name).format(fmt).option("path", path).start()
 
 
+def start_to_kafka(df: DataFrame, servers: str, topic: str, checkpoint: str,
+                   trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+    """Append a stream of records (``key``, ``value``) to a Kafka topic.
+    Delivery is at least once: a replayed batch may write its records again."""
+    with sized_state(df.sparkSession):
+        return (_writer(df.select("key", "value"), checkpoint, APPEND, trigger, name).format("kafka")
+                .option("kafka.bootstrap.servers", servers).option("topic", topic).start())
+
+
 def start_foreach_batch(df: DataFrame, fn, checkpoint: str, mode: str = UPDATE,
                         trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
     with sized_state(df.sparkSession):
