@@ -210,3 +210,26 @@ def test_a_failing_stream_stops_its_siblings(spark, sf001, tmp_path):
     with pytest.raises(Exception, match="malformed click record"):
         await_all(running, failing, timeout_s=120)
     assert not running.isActive and not failing.isActive
+
+
+def test_latest_start_reads_only_records_appended_after_the_first_start(spark, tmp_path):
+    from tidewater.schemas import ENVELOPE
+    from tidewater.sources import read_topic_stream
+    from tidewater.streaming.runner import await_all, start_to_files
+    folder, topic = str(tmp_path), str(tmp_path / "t.parquet")
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+    def append(offset, appended):
+        spark.createDataFrame([(None, b"{}", "t", 0, offset, appended)], ENVELOPE).write.mode("append").parquet(topic)
+
+    append(0, now - dt.timedelta(hours=1))          # stored before the job starts: skipped
+    ck, out = str(tmp_path / "ck"), str(tmp_path / "out")
+
+    def run():
+        df = read_topic_stream(spark, folder, "t", starting="latest", checkpoint=ck)
+        await_all(start_to_files(df, out, f"{ck}/q"))
+
+    run()
+    append(1, now + dt.timedelta(seconds=30))       # arrives after the first start
+    run()                                           # a restart keeps the first start position
+    assert sorted(r.offset for r in spark.read.parquet(out).collect()) == [1]

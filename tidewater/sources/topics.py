@@ -7,11 +7,14 @@ records come from a broker or from a stored copy of the log in Parquet.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.schemas import ENVELOPE
 from tidewater.sources.tables import read_table, read_table_stream
+from tidewater.streaming import fs
 
 _ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
 
@@ -39,15 +42,33 @@ def read_topic(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(_envelope(read_table(spark, folder, name)))
 
 
+def start_instant(spark: SparkSession, checkpoint: str | None) -> int:
+    """Epoch microseconds of a job's first start.
+
+    Kept in the job's checkpoint folder, so a restarted job keeps the
+    position it started from instead of skipping what arrived while it was
+    down.  Without a checkpoint it is simply now.
+    """
+    now = int(time.time() * 1_000_000)
+    if not checkpoint:
+        return now
+    path = f"{checkpoint}/starting-after"
+    if fs.exists(spark, path):
+        return int(fs.read_text(spark, path).strip())
+    fs.write_text(spark, path, str(now))
+    return now
+
+
 def read_topic_stream(spark: SparkSession, folder: str, name: str, *,
-                      starting: str = "earliest",
+                      starting: str = "earliest", checkpoint: str | None = None,
                       max_files_per_trigger: int | None = None,
                       max_bytes_per_trigger: int | None = None) -> DataFrame:
     """A stored topic as an unbounded table of envelopes.
 
     ``starting`` is ``earliest`` (every stored record, then new ones) or
-    ``latest`` (only records appended after the query starts, judged by the
-    append time in ``timestamp``).  The per-trigger limits bound each
+    ``latest`` (only records appended after the job first started, judged by
+    the append time in ``timestamp``; give the job's ``checkpoint`` so a
+    restart keeps that position).  The per-trigger limits bound each
     micro-batch; they change batch boundaries, never the records read.
     """
     df = read_table_stream(spark, folder, name,
@@ -55,7 +76,8 @@ def read_topic_stream(spark: SparkSession, folder: str, name: str, *,
                            max_bytes_per_trigger=max_bytes_per_trigger)
     df = _envelope(df)
     if starting == "latest":
-        df = df.where(F.col("timestamp") > F.current_timestamp())
+        since = start_instant(spark, checkpoint)
+        df = df.where(F.col("timestamp") > F.timestamp_micros(F.lit(since)))
     elif starting != "earliest":
         raise ValueError(f"unknown start position {starting!r}")
     return df
@@ -85,14 +107,16 @@ def read_kafka(spark: SparkSession, servers: str, topic: str) -> DataFrame:
 
 
 def topic_stream(spark: SparkSession, folder: str | None, name: str, *, kafka_servers: str | None = None,
-                 starting: str = "earliest", max_per_trigger: int | None = None) -> DataFrame:
+                 starting: str = "earliest", checkpoint: str | None = None,
+                 max_per_trigger: int | None = None) -> DataFrame:
     """The topic ``name`` as a stream: from Kafka when ``kafka_servers`` is
     given (``max_per_trigger`` counts records), else the stored copy in
     ``folder`` (``max_per_trigger`` counts files)."""
     if kafka_servers:
         return read_kafka_stream(spark, kafka_servers, name, starting=starting,
                                  max_offsets_per_trigger=max_per_trigger)
-    return read_topic_stream(spark, folder, name, starting=starting, max_files_per_trigger=max_per_trigger)
+    return read_topic_stream(spark, folder, name, starting=starting, checkpoint=checkpoint,
+                             max_files_per_trigger=max_per_trigger)
 
 
 def topic_table(spark: SparkSession, folder: str | None, name: str, *, kafka_servers: str | None = None) -> DataFrame:

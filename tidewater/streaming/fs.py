@@ -55,3 +55,13 @@ def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
     """Set a file's modification time; file streams take new files in that order."""
     fs, hpath = _fs(spark, path)
     fs.setTimes(hpath, int(millis), -1)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file (overwriting)."""
+    fs, hpath = _fs(spark, path)
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
