@@ -33,12 +33,26 @@ def draw(row_id: Column, seed: int, stream: int) -> Column:
     return F.pmod(x * x, F.lit(_MODULUS))
 
 
+def id_stream(spark: SparkSession, rows_per_batch: int, num_partitions: int | None = None) -> DataFrame:
+    """Consecutive ids 0, 1, 2, ... as a stream, ``rows_per_batch`` per
+    micro-batch (Spark's ``rate-micro-batch`` source), for generators that
+    keep producing."""
+    reader = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", int(rows_per_batch))
+    if num_partitions:
+        reader = reader.option("numPartitions", int(num_partitions))
+    return reader.load().select(F.col("value").alias("id"))
+
+
 def generate_clicks(spark: SparkSession, n: int, pages: list[str] = CLICK_PAGES,
                     step_ms: int = 15, num_partitions: int | None = None) -> DataFrame:
     """``n`` clicks: page ``id mod len(pages)``; each page's clock starts at the
     epoch and steps ``step_ms``.  With six pages and 15 ms steps every full
     15 s window holds 1,000 clicks per page."""
-    ids = spark.range(0, n, 1, num_partitions)
+    return clicks_from_ids(spark.range(0, n, 1, num_partitions), pages, step_ms)
+
+
+def clicks_from_ids(ids: DataFrame, pages: list[str] = CLICK_PAGES, step_ms: int = 15) -> DataFrame:
+    """The click of each id, on a bounded range or an id stream alike."""
     per = len(pages)
     df = ids.select(
         F.col("id"),
@@ -87,8 +101,12 @@ def generate_payments(spark: SparkSession, n: int, start: Column | dt.datetime,
     ``orderId`` counts up from the start's epoch second + 1; ``payAmount`` in
     [0, 100000); platform 0 with probability 0.9; province uniform 0 to 6.
     """
+    return payments_from_ids(spark.range(0, n, 1, num_partitions), start, seed)
+
+
+def payments_from_ids(ids: DataFrame, start: Column | dt.datetime, seed: int = 0) -> DataFrame:
+    """The payment of each id, on a bounded range or an id stream alike."""
     start_col = start if isinstance(start, Column) else F.lit(start).cast("timestamp")
-    ids = spark.range(0, n, 1, num_partitions)
     micros = F.unix_micros(start_col) + F.col("id") * 500_000
     df = ids.select(
         (F.unix_seconds(start_col) + 1 + F.col("id")).alias("orderId"),

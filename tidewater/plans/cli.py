@@ -6,6 +6,8 @@
         --table OUT --checkpointing DIR [--history F] [--tumbling] [--continuous]
     tidewater spend-dashboard --table REPORT --output PANEL \\
         --checkpointing DIR [--every "5 seconds"]
+    tidewater generate clicks|payments --output TOPIC --checkpointing DIR \\
+        [--rows-per-batch N] [--every "1 second"] [--kafka-servers HOSTS]
     tidewater payment-totals --input-folder F --input-topic pay_topic \\
         --index OUT --checkpointing DIR [--documents F] [--starting latest] [--continuous]
 
@@ -22,9 +24,11 @@ import argparse
 from pyspark.sql import SparkSession
 
 from tidewater.session import configure_streams, scratch_dir, use_utc
-from tidewater.operators import serving
+from tidewater.operators import generate, serving
+from tidewater.operators.publish import to_envelope
 from tidewater.streaming import clicks, payments, spend
 from tidewater.streaming import serving as serving_streams
+from tidewater.streaming.runner import start_to_files, start_to_kafka
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -55,6 +59,14 @@ def _parser() -> argparse.ArgumentParser:
     d.add_argument("--output", required=True, help="snapshot table of the gauge panel")
     d.add_argument("--checkpointing", metavar="DIR", required=True)
     d.add_argument("--every", default="5 seconds")
+    g = sub.add_parser("generate", help="publish a generated click or payment stream")
+    g.add_argument("kind", choices=["clicks", "payments"])
+    g.add_argument("--output", required=True, help="topic folder, or topic name with --kafka-servers")
+    g.add_argument("--kafka-servers")
+    g.add_argument("--checkpointing", metavar="DIR", required=True)
+    g.add_argument("--rows-per-batch", type=int, default=1000)
+    g.add_argument("--every", default="1 second")
+    g.add_argument("--seed", type=int, default=42)
     y = sub.add_parser("payment-totals")
     y.add_argument("--input-folder", help="folder of stored topics (when not reading Kafka)")
     y.add_argument("--kafka-servers", help="read (and for click-count write) Kafka topics instead")
@@ -68,10 +80,26 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
+def start_generator(spark: SparkSession, args):
+    """Keep publishing generated records, ``rows_per_batch`` every ``every``."""
+    import datetime as dt
+    ids = generate.id_stream(spark, args.rows_per_batch)
+    if args.kind == "clicks":
+        rows, topic = generate.clicks_from_ids(ids), "click-input"
+    else:
+        start = dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
+        rows, topic = generate.payments_from_ids(ids, start, args.seed), "pay-json"
+    records = to_envelope(rows, "value", topic=topic)
+    trigger = {"processingTime": args.every}
+    if args.kafka_servers:
+        return start_to_kafka(records, args.kafka_servers, args.output, args.checkpointing, trigger)
+    return start_to_files(records, args.output, args.checkpointing, trigger=trigger)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.job != "spend-dashboard" and not (args.input_folder or args.kafka_servers):
+    if args.job not in ("spend-dashboard", "generate") and not (args.input_folder or args.kafka_servers):
         parser.error("give --input-folder or --kafka-servers")
     spark = SparkSession.builder.appName(f"tidewater-{args.job}").getOrCreate()
     use_utc(spark)
@@ -90,6 +118,8 @@ def main(argv: list[str] | None = None) -> None:
                                max_lateness=args.max_lateness, kafka_servers=args.kafka_servers,
                                trigger=spend.CHECKPOINT_EVERY if args.continuous else None,
                                timeout_s=None if args.continuous else 3600)
+    elif args.job == "generate":
+        start_generator(spark, args).awaitTermination()
     elif args.job == "spend-dashboard":
         report = spend.report_table(args.table)
 
