@@ -78,6 +78,11 @@ def test_keyed_table_skips_a_replayed_batch(spark, tmp_path):
     table.merge(second.withColumn("pay_amount", F.lit(99.0)), 1)  # replay of batch 1: ignored
     assert sorted(table.read(spark).collect()) == [("Beijing", 25.0), ("Xizang", 5.0)]
     assert table.versions(spark) == [1, 2]
+    for b in range(2, 6):
+        table.merge(second, b)
+    # Only the last versions this table wrote are kept.
+    assert table.versions(spark) == [4, 5, 6]
+    assert sorted(table.read(spark).collect()) == [("Beijing", 25.0), ("Xizang", 5.0)]
 
 
 def test_bucketed_document_table_rewrites_touched_bucket_only(spark, tmp_path):
