@@ -34,6 +34,7 @@ def test_click_lag_by_page_matches_a_direct_count(spark, tmp_path):
 
 def test_key_check_statuses(spark, tmp_path):
     folder = str(tmp_path)
+    # Made-up records: keys that match, disagree, are missing or are not 8 bytes long.
     key1 = bytes.fromhex("0000000000000001")
     rows = [(key1, b"1,5,2026-02-01 00:00:00", "t", 0, 0, T(2026, 2, 1)),
             (key1, b"2,5,2026-02-01 00:00:00", "t", 0, 1, T(2026, 2, 1)),
