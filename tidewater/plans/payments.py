@@ -10,7 +10,7 @@ from tidewater.functions.times import parse_event_time
 from tidewater.operators import ingest, publish, serving, windows
 from tidewater.operators.documents import totals_as_documents, upsert_documents
 from tidewater.session import materialize
-from tidewater.plans.common import parsed_payments, table
+from tidewater.plans.common import parsed_payments, published, table
 
 PAY_INDEX_DOCS = "pay_index_docs"
 
@@ -138,9 +138,10 @@ def payments_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payments_publish_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Payments written back out as JSON values with no key."""
+    """Payments written back out to a topic as UTF-8 JSON values with no key."""
     p = ingest.payments(parsed_payments(spark, folder))
-    return p.select("partition", "offset", publish.payment_value(p).alias("value"))
+    records = p.select("partition", "offset", publish.payment_value(p).alias("value"))
+    return published(spark, records, "payments_publish_json", "pay-json", keep=("partition", "offset"))
 
 
 def payments_with_province(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import ingest, publish, reports, serving, windows
 from tidewater.operators.ranking import top_k
 from tidewater.session import materialize
-from tidewater.plans.common import newest_report_hour_end, parsed_transactions, table
+from tidewater.plans.common import newest_report_hour_end, parsed_transactions, published, table
 
 ACCOUNT_TXNS = "account_txns"
 SPEND_HISTORY = "spend_history"
@@ -189,8 +189,10 @@ def transactions_hourly_from_topic(spark: SparkSession, folder: str) -> DataFram
 
 
 def transactions_publish_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Complete transactions as keyed CSV records, event time as record time."""
-    return publish.transaction_records(reports.complete_rows(account_txns(spark, folder)))
+    """Complete transactions written to a topic as keyed CSV records, with the
+    event time as the record timestamp."""
+    records = publish.transaction_records(reports.complete_rows(account_txns(spark, folder)))
+    return published(spark, records, "transactions_publish_csv", "txn-csv", key="key", timestamp="timestamp")
 
 
 def spend_report_scan(spark: SparkSession, folder: str) -> DataFrame:
