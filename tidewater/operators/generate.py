@@ -27,7 +27,11 @@ _SALT_STRIDE = 1000003
 
 
 def draw(row_id: Column, seed: int, stream: int) -> Column:
-    """A pseudo-random BIGINT in [0, 2^31 - 1) for (seed, stream, id)."""
+    """A pseudo-random BIGINT in [0, 2^31 - 1) for (seed, stream, id).
+
+    All arithmetic stays inside BIGINT for ids below about 1.9e14, far beyond
+    any table these generators are meant to fill.
+    """
     salt = seed * 97 + stream
     x = F.pmod((row_id + F.lit(salt * _SALT_STRIDE)) * F.lit(_MULTIPLIER), F.lit(_MODULUS))
     return F.pmod(x * x, F.lit(_MODULUS))
