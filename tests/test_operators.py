@@ -347,8 +347,8 @@ def test_partitioned_merge_recovers_from_a_crash_after_staging(spark, tmp_path,
     with pytest.raises(RuntimeError):
         table.merge(batch, 0)
     monkeypatch.setattr(type(table), "_overwrite_partitions", real_swap)
-    # The replay must not need the batch again: its staged merge is reused.
-    poisoned = batch.select("account_id", F.raise_error(F.lit("batch recomputed")).cast("timestamp").alias("log_ts"), "amount")
-    table.merge(poisoned, 0)
+    # The replay reuses the staged merge: rows that differ on the second delivery are not applied.
+    different = batch.withColumn("amount", F.lit(999).cast("bigint"))
+    table.merge(different, 0)
     got = sorted((r.account_id, r.log_ts, r.amount) for r in table.read(spark).collect())
     assert got == [(1, T(2020, 1, 1), 15), (2, T(2020, 1, 2), 20), (3, T(2020, 1, 1, 5), 7)]

@@ -233,3 +233,52 @@ def test_latest_start_reads_only_records_appended_after_the_first_start(spark, t
     append(1, now + dt.timedelta(seconds=30))       # arrives after the first start
     run()                                           # a restart keeps the first start position
     assert sorted(r.offset for r in spark.read.parquet(out).collect()) == [1]
+
+
+def test_spend_job_replayed_batches_change_nothing(spark, sf001, tmp_path, monkeypatch):
+    from tidewater.streaming.sinks import KeyedTable
+    from tidewater.streaming.spend import run_spend_report
+    history = spend.spend_report_scan(spark, sf001)
+    expected = run_spend_report(spark, sf001, "txn_topic", str(tmp_path / "once"), str(tmp_path / "ck-once"),
+                                history=history).read(spark).toPandas()
+
+    real_merge = KeyedTable.merge
+    crashes = []
+
+    def merge_then_crash(self, batch, batch_id, how=None):
+        real_merge(self, batch, batch_id, how)
+        if not crashes:
+            crashes.append(batch_id)
+            raise RuntimeError("driver lost after the sink wrote")
+
+    monkeypatch.setattr(KeyedTable, "merge", merge_then_crash)
+    args = (sf001, "txn_topic", str(tmp_path / "report"), str(tmp_path / "ck"))
+    with pytest.raises(Exception):
+        run_spend_report(spark, *args, history=history)
+    # The restart re-runs the uncommitted batch; its merge is already in the table.
+    table = run_spend_report(spark, *args, history=history)
+    assert crashes == [0]
+    assert_same_rows(table.read(spark).toPandas(), expected)
+
+
+def test_payment_job_replayed_batch_keeps_versions(spark, sf001, tmp_path, monkeypatch):
+    from tidewater.streaming.payments import run_province_totals
+    from tidewater.streaming.sinks import KeyedTable
+    docs = spark.read.parquet(f"{sf001}/pay_index_docs.parquet")
+    expected = run_province_totals(spark, sf001, "pay_topic", str(tmp_path / "once"), str(tmp_path / "ck-once"),
+                                   docs=docs).read(spark).toPandas()
+    real_merge = KeyedTable.merge
+    crashes = []
+
+    def merge_then_crash(self, batch, batch_id, how=None):
+        real_merge(self, batch, batch_id, how)
+        if not crashes:
+            crashes.append(batch_id)
+            raise RuntimeError("driver lost after the sink wrote")
+
+    monkeypatch.setattr(KeyedTable, "merge", merge_then_crash)
+    args = (sf001, "pay_topic", str(tmp_path / "index"), str(tmp_path / "ck"))
+    with pytest.raises(Exception):
+        run_province_totals(spark, *args, docs=docs)
+    table = run_province_totals(spark, *args, docs=docs)
+    assert_same_rows(table.read(spark).toPandas(), expected)
