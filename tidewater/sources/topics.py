@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.schemas import ENVELOPE
 from tidewater.sources.tables import read_table, read_table_stream
-from tidewater.streaming import fs
+from tidewater import fs
 
 _ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
 
