@@ -282,3 +282,21 @@ def test_payment_job_replayed_batch_keeps_versions(spark, sf001, tmp_path, monke
         run_province_totals(spark, *args, docs=docs)
     table = run_province_totals(spark, *args, docs=docs)
     assert_same_rows(table.read(spark).toPandas(), expected)
+
+
+def test_continuous_arrival_time_job_closes_windows_while_input_is_idle(spark, tmp_path):
+    from tidewater.plans.common import parsed_clicks
+    from tidewater.operators import windows as window_ops
+    from tidewater.streaming.clicks import read_stats_records, run_click_event_count
+    from tests.conftest import data_dir
+    folder = data_dir("sf0.001")
+    # Runs until stopped; the input is all there at the start, then stays idle.
+    with pytest.raises(TimeoutError):
+        run_click_event_count(spark, folder, "click_topic", str(tmp_path / "out"), str(tmp_path / "ck"),
+                              event_time=False, trigger={"processingTime": "500 milliseconds"}, timeout_s=20)
+    p = parsed_clicks(spark, folder)
+    arrivals = ingest.accepted(p.withColumnRenamed("timestamp", "arrival"), ["arrival", "page"]).where(
+        F.col("page").isNotNull())
+    expected = window_ops.click_counts(arrivals, "15 seconds", time_col="arrival")
+    got = read_stats_records(spark, str(tmp_path / "out")).select("windowStart", "windowEnd", "page", "count")
+    assert_same_rows(got.toPandas(), expected.toPandas())
