@@ -108,7 +108,7 @@ def topic_scan(spark: SparkSession, folder: str, topic: str = CLICK_TOPIC, start
     work = scratch_dir(spark, "topic_scan")
     df = read_topic_stream(spark, folder, topic, starting=starting, max_files_per_trigger=max_files_per_trigger)
     await_all(start_to_files(df, f"{work}/out", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/out")
+    return spark.read.schema(df.schema).parquet(f"{work}/out")
 
 
 def click_counts_event_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,7 +118,7 @@ def click_counts_event_time(spark: SparkSession, folder: str) -> DataFrame:
     parsed = ingest.parse_clicks(read_topic_stream(spark, folder, CLICK_TOPIC))
     counts = click_jobs.event_time_counts(ingest.valid_clicks(parsed))
     await_all(start_to_files(counts, f"{work}/out", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/out")
+    return spark.read.schema(counts.schema).parquet(f"{work}/out")
 
 
 def _click_job(spark: SparkSession, folder: str, event_time: bool) -> tuple[str, DataFrame]:
@@ -159,7 +159,7 @@ def spend_report_tumbling(spark: SparkSession, folder: str) -> DataFrame:
     txns = read_table_stream(spark, folder, "account_txns")
     report = reports.tumbling_spend_report(txns, "1 hour", "5 seconds")
     await_all(start_to_files(report, f"{work}/out", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/out")
+    return spark.read.schema(report.schema).parquet(f"{work}/out")
 
 
 def spend_report_hourly_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,7 +203,7 @@ def platform_counts_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     counts = windows.window_aggregate(timed, "create_ts", "1 minute", ["payPlatform"],
                                       [F.count(F.lit(1)).alias("count")])
     await_all(start_to_files(counts, f"{work}/out", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/out")
+    return spark.read.schema(counts.schema).parquet(f"{work}/out")
 
 
 def province_pay_running(spark: SparkSession, folder: str) -> DataFrame:
