@@ -300,3 +300,11 @@ def test_continuous_arrival_time_job_closes_windows_while_input_is_idle(spark, t
     expected = window_ops.click_counts(arrivals, "15 seconds", time_col="arrival")
     got = read_stats_records(spark, str(tmp_path / "out")).select("windowStart", "windowEnd", "page", "count")
     assert_same_rows(got.toPandas(), expected.toPandas())
+
+
+def test_topic_scan_with_a_per_trigger_limit_keeps_every_record(spark, sf001, tmp_path):
+    stored = spark.read.parquet(f"{sf001}/pay_topic.parquet")
+    stored.repartition(7).write.parquet(str(tmp_path / "pay_topic.parquet"))
+    scanned = streams.topic_scan(spark, str(tmp_path), topic="pay_topic", max_files_per_trigger=2)
+    assert scanned.count() == stored.count()
+    assert scanned.exceptAll(stored).count() == 0 and stored.exceptAll(scanned).count() == 0
