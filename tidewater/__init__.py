@@ -6,6 +6,14 @@ windows, keeps keyed reports current with replay-safe upserts and answers the
 dashboard queries that read those reports.  Every transform is a function from
 DataFrame to DataFrame, so the same code runs on a bounded table and under
 Structured Streaming.
+
+Modules: ``schemas`` (fixed record schemas), ``session`` (UTC, scratch
+folders), ``fs`` (file-system helpers), ``sources`` (tables, topics, JDBC),
+``functions`` (column expressions), ``operators`` (ingest, windows, reports,
+serving, publish, generate), ``streaming`` (jobs, runner, keyed sinks) and
+``plans`` (one function per query, and the command line).
 """
 
-__all__ = ["session", "schemas"]
+__version__ = "0.1.0"
+
+__all__ = ["session", "schemas", "__version__"]
