@@ -9,8 +9,8 @@ How it stays small:
 * Linked sets share most of their shingles, so among the ``HEAD`` percent of a
   set's shingles with the smallest hashes a known number must occur elsewhere.
   Only those heads are exchanged; sets with too few shared shingles are done.
-* The remaining sets enter an inverted index under their rarest shingles.  Each
-  index list is cut into blocks by set size, and entries carry their position;
+* The remaining sets enter an inverted index under their rarest shingles, after
+  those that no other of them holds.  Each index list is cut into blocks by set size, and entries carry their position;
   blocks and positions that cannot reach the threshold are skipped.
 * Within a block every set is first compared with one leader.  A set that links
   to its leader takes over the leader's answers: its class.  Only sets of one
@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,7 +39,6 @@ from tidewater.session import materialize
 WIDTH = 5
 THRESHOLD = 80
 HEAD = 40
-LEADER_ROUNDS = 1
 FREQUENT = 100_000  # a shingle with over 1/FREQUENT of all shingles is frequent: there are fewer than this many
 HOT = 2**31 - 1  # stands for the count of a frequent shingle
 
@@ -78,48 +77,59 @@ def _describe(ids: pa.Array, data: np.ndarray, offsets: np.ndarray) -> dict:
     }
 
 
-def head_sizes(n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def head_sizes(n: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Of a set of ``n``: how many of its smallest hashes are exchanged, and how
     many of those any set that links with it must also hold in its own head."""
-    head = -(-n * HEAD // 100)
-    return head, np.maximum(1, head - n * (100 - THRESHOLD) // 100 - 1)
+    head = -(-n * percent // 100)
+    slack = 1 if percent < 100 else 0  # heads of two sets end at different hashes
+    return head, np.maximum(1, head - n * (100 - THRESHOLD) // 100 - slack)
 
 
-def _deal(frequent: np.ndarray, buckets: int):
+SET_ENTRY = np.dtype([("id", "<i8"), ("n", "<i4"), ("n_hot", "<i4"), ("k", "<i4")])
+DEALT = pa.schema([("bucket", pa.int32()), ("hot", pa.bool_()), ("sets", pa.binary()), ("hashes", pa.binary())])
+
+
+def _text_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sets of a column of texts: shingles, size and id of each."""
+    parts = [distinct_shingles(data, offsets) for _, _, data, offsets in W.chunks(texts)]
+    return (np.concatenate([hashes for hashes, _ in parts]), np.concatenate([np.diff(begin) for _, begin in parts]),
+            np.concatenate([set_ids(hashes, begin) for hashes, begin in parts]))
+
+
+def _packed_sets(packed: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same from a column of packed sets."""
+    blobs = packed.to_pylist()
+    hashes, n = np.frombuffer(b"".join(blobs), np.uint64), np.array([len(blob) // 8 for blob in blobs])
+    return hashes, n, set_ids(hashes, np.concatenate([[0], np.cumsum(n)]))
+
+
+def _deal(read, percent: int, frequent: np.ndarray, buckets: int):
     """Deal the heads of all sets over ``buckets`` by shingle, packed per
     bucket.  Frequent shingles stay out, but where a set has too few others
     to be indexed under; those are dealt by set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [distinct_shingles(data, offsets) for _, _, data, offsets in W.chunks(batch.column(0))]
-            if not parts:
+            if not len(batch):
                 continue
-            hashes = np.concatenate([h for h, _ in parts])
-            n = np.concatenate([np.diff(begin) for _, begin in parts])
-            ids = np.concatenate([set_ids(h, begin) for h, begin in parts])
-            begin = np.concatenate([[0], np.cumsum(n)])
-            _, firsts = np.unique(ids, return_index=True)
-            head, needed = head_sizes(n)
+            hashes, n, ids = read(batch.column(0))
+            head, needed = head_sizes(n, percent)
             once = np.zeros(len(n), bool)
-            once[firsts] = True
+            once[np.unique(ids, return_index=True)[1]] = True
             row = np.repeat(np.arange(len(n)), n)
-            taken = (np.arange(len(hashes)) - begin[row] < head[row]) & once[row]
+            taken = (np.arange(len(hashes)) - np.repeat(np.cumsum(n) - n, n) < head[row]) & once[row]
             hashes, row = hashes[taken], row[taken]
             hot = np.isin(hashes, frequent)
             n_hot = np.bincount(row[hot], minlength=len(n))
-            before = np.cumsum(hot) - hot
-            start = np.searchsorted(row, np.arange(len(n)))
-            rank_hot = before - np.concatenate([before, [0]])[start][row]
+            hot_before = np.concatenate([[0], np.cumsum(hot)])
+            rank_hot = hot_before[:-1] - hot_before[np.searchsorted(row, np.arange(len(n)))][row]
             use = ~hot | (rank_hot < (n_hot + 1 - needed)[row])
             hashes, row, hot = hashes[use], row[use], hot[use]
             bucket = (np.where(hot, ids[row].view(np.uint64), hashes) >> np.uint64(3)) % np.uint64(buckets)
             key = bucket.astype(np.int64) * 2 + hot
             order = np.argsort(key, kind="stable")
             hashes, row, key = hashes[order], row[order], key[order]
-            ends = np.append(np.flatnonzero(np.diff(key)) + 1, len(key))
-            out = {name: [] for name in ("bucket", "hot", "sets", "hashes")}
-            first = 0
-            for end in ends if len(key) else []:
+            out, first = {name: [] for name in DEALT.names}, 0
+            for end in np.append(np.flatnonzero(np.diff(key)) + 1, len(key)) if len(key) else []:
                 rows, counts = np.unique(row[first:end], return_counts=True)
                 table = np.empty(len(rows), SET_ENTRY)
                 table["id"], table["n"], table["n_hot"], table["k"] = ids[rows], n[rows], n_hot[rows], counts
@@ -128,14 +138,10 @@ def _deal(frequent: np.ndarray, buckets: int):
                 out["sets"].append(table.tobytes())
                 out["hashes"].append(hashes[first:end].tobytes())
                 first = end
-            yield pa.RecordBatch.from_pydict(out, schema=pa.schema(
-                [("bucket", pa.int32()), ("hot", pa.bool_()), ("sets", pa.binary()), ("hashes", pa.binary())]))
+            yield pa.RecordBatch.from_pydict(out, schema=DEALT)
     return run
 
 
-SET_ENTRY = np.dtype([("id", "<i8"), ("n", "<i4"), ("n_hot", "<i4"), ("k", "<i4")])
-
-
 def _find_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of the shingles dealt to this task, those in two or more sets, with the
     number of sets; a row for each set that holds one."""
@@ -167,36 +173,60 @@ def _find_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "hash": hashes[count > 1].view(np.int64), "count": count[count > 1].astype(np.int32)})
 
 
-def index_entries(docs: DataFrame, described: DataFrame) -> DataFrame:
-    """``(hash, block, set_id, n, position)``: the sets that may link with
-    another, under each of the shingles that they are to be found by."""
-    spark = docs.sparkSession
+def frequent_shingles(described: DataFrame) -> np.ndarray:
+    """The shingles that make up over 1/FREQUENT of all shingles, so fewer than
+    FREQUENT."""
     total = described.filter("is_set").agg(F.sum("n_shingles")).first()[0] or 0
-    frequent = described.filter("not is_set").groupBy("set_id").agg(F.sum("n_shingles").alias("n")).filter(
-        F.col("n") * FREQUENT > total)
-    frequent = np.array([row["set_id"] for row in frequent.collect()], np.int64).view(np.uint64)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = docs.filter("doc_id is not null").select("text").mapInArrow(
-        _deal(frequent, buckets), "bucket int, hot boolean, sets binary, hashes binary")
-    shared = dealt.repartitionById(buckets, F.col("bucket")).mapInArrow(
-        _find_shared, "set_id long, n int, n_hot int, hash long, count int")
-    by_set = shared.groupBy("set_id", "n", "n_hot").agg(
-        F.sort_array(F.collect_list(F.struct("count", "hash"))).alias("shared"))
-    head = F.ceil(F.col("n") * HEAD / 100).cast("int")
-    needed = F.greatest(F.lit(1), head - F.floor(F.col("n") * (100 - THRESHOLD) / 100).cast("int") - 1)
+    rows = described.filter("not is_set").groupBy("set_id").agg(F.sum("n_shingles").alias("n")).filter(
+        F.col("n") * FREQUENT > total).collect()
+    return np.array([row["set_id"] for row in rows], np.int64).view(np.uint64)
+
+
+def shared_shingles(column: DataFrame, read, percent: int, frequent: np.ndarray) -> DataFrame:
+    """``(set_id, n, n_hot, hash, count)``: the shingles in the heads of these
+    sets that ``count`` sets hold, two at least."""
+    buckets = int(column.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (column.mapInArrow(_deal(read, percent, frequent, buckets),
+                              "bucket int, hot boolean, sets binary, hashes binary")
+            .repartitionById(buckets, F.col("bucket"))
+            .mapInArrow(_find_shared, "set_id long, n int, n_hot int, hash long, count int"))
+
+
+def _needed(n: Column, percent: int) -> tuple[Column, Column]:
+    """As ``head_sizes``."""
+    head = F.ceil(n * percent / 100).cast("int")
+    slack = 1 if percent < 100 else 0
+    return head, F.greatest(F.lit(1), head - F.floor(n * (100 - THRESHOLD) / 100).cast("int") - slack)
+
+
+def candidates(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """``set_id`` of the sets that share enough of their heads to have links."""
+    shared = shared_shingles(docs.filter("doc_id is not null").select("text"), _text_sets, HEAD, frequent)
+    _, needed = _needed(F.col("n"), HEAD)
+    return (shared.groupBy("set_id", "n", "n_hot").agg(F.count(F.when(F.col("count") < HOT, 1)).alias("plain"))
+            .filter(F.col("plain") + F.col("n_hot") >= needed).select("set_id"))
+
+
+def index_entries(sets: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """``(hash, block, set_id, n, alone, position)``: the sets under each of the
+    shingles that they are to be found by, their rarest.  ``alone`` counts the
+    shingles that no other set holds; they come first in a set's order."""
+    by_set = shared_shingles(sets.select("shingles"), _packed_sets, 100, frequent).groupBy(
+        "set_id", "n", "n_hot").agg(F.sort_array(F.collect_list(F.struct("count", "hash"))).alias("shared"))
     plain = F.size(F.filter("shared", lambda s: s["count"] < HOT))
-    alone = head - F.col("n_hot") - plain
-    return (by_set.withColumn("alone", alone)
-            .filter(plain + F.col("n_hot") >= needed)
-            .select("set_id", "n", "alone",
-                    F.posexplode(F.slice("shared", F.lit(1), F.greatest(F.lit(0), head - needed + 1 - alone))))
-            .select(F.col("col.hash").alias("hash"), "set_id", "n", (F.col("pos") + F.col("alone")).alias("position"),
+    head, needed = _needed(F.col("n"), 100)
+    return (by_set.withColumn("alone", head - F.col("n_hot") - plain)
+            .withColumn("keys", head - needed + 1 - F.col("alone"))
+            .filter("keys > 0")
+            .select("set_id", "n", "alone", F.posexplode(F.slice("shared", F.lit(1), F.col("keys"))))
+            .select(F.col("col.hash").alias("hash"), "set_id", "n", "alone",
+                    (F.col("pos") + F.col("alone")).alias("position"),
                     # The largest set that can link has n * 100 / THRESHOLD
                     # shingles: at most one block further.
                     F.floor(F.log("n") / F.log(F.lit(100.001 / THRESHOLD))).cast("int").alias("block")))
 
 
-def may_link(n1: str, p1: str, n2: str, p2: str):
+def may_link(n1: str, p1: str, n2: str, p2: str) -> Column:
     """Can sets of these sizes link if they first meet at these positions?"""
     least_common = F.ceil((F.col(n1) + F.col(n2)) * THRESHOLD / (100.0 + THRESHOLD) - 1e-6)
     return F.least(F.col(n1) - F.col(p1), F.col(n2) - F.col(p2)) >= least_common
@@ -219,51 +249,41 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "x").join(right, "y").filter(linked("left", "right")).select("a", "b")
 
 
-def links_between(docs: DataFrame, described: DataFrame, reps: DataFrame) -> DataFrame | None:
+def links_between(docs: DataFrame, described: DataFrame, reps: DataFrame) -> DataFrame:
     """Links ``(a, b)`` between different sets, named by their first document,
     that join up every class."""
-    spark = docs.sparkSession
-    entries = materialize(index_entries(docs, described), "shingle-index")
-    wanted = entries.select("set_id").distinct().join(reps, "set_id").select("set_id", "rep")
+    frequent = frequent_shingles(described)
+    wanted = candidates(docs, frequent).join(reps, "set_id").select("rep")
     sets = materialize(
         W.map_texts(docs.join(wanted, docs["doc_id"] == wanted["rep"]).select("rep", "text"),
                     "rep long, set_id long, shingles binary", _pack, key="rep").dropDuplicates(["rep"]),
         "shingle-sets")
-    entries = entries.join(sets.select("set_id", "rep"), "set_id")
-    classes = None
-    found = None
-
-    def with_class() -> DataFrame:
-        if classes is None:
-            return entries.withColumn("class", F.col("rep"))
-        return entries.join(classes.withColumnRenamed("id", "rep"), "rep", "left").withColumn(
-            "class", F.coalesce("component", "rep")).drop("component")
-
-    for turn in range(LEADER_ROUNDS + 1):
-        members = with_class()
-        if turn < LEADER_ROUNDS:
-            others = members.groupBy("hash", "block").agg(
-                F.min(F.struct(F.xxhash64("set_id", F.lit(turn)).alias("turn"), "set_id", "n", "position", "class")
-                      ).alias("leader")).select("hash", "block", "leader.*")
-        else:
-            mixed = members.groupBy("hash").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter(
-                "low != high").select("hash")
-            members = materialize(members.join(mixed, "hash"), "open-entries")
-            others = members
-        # Every entry looks into its own block and the one below.
-        looks = members.withColumn("block", F.explode(F.array("block", F.col("block") - 1)))
-        if turn < LEADER_ROUNDS:
-            looks = looks.unionByName(members.withColumn("block", F.col("block") + 1))
-        other = others.select("hash", "block", F.col("set_id").alias("y"), F.col("n").alias("n2"),
-                              F.col("position").alias("p2"), F.col("class").alias("class2"))
-        pairs = (looks.join(other, ["hash", "block"])
-                 .filter((F.col("class") != F.col("class2")) & may_link("n", "position", "n2", "p2"))
-                 .select(F.least("set_id", "y").alias("x"), F.greatest("set_id", "y").alias("y")).distinct())
-        new = materialize(_verified(pairs, sets), "links")
-        found = new if found is None else found.unionByName(new)
-        if turn < LEADER_ROUNDS:
-            classes = components(found)
-    return found
+    entries = materialize(index_entries(sets, frequent).join(sets.select("set_id", "rep"), "set_id"), "shingle-index")
+
+    # The leader of a list's block is the set with the fewest shingles of its
+    # own: among edited copies, the text that they were made from.
+    leaders = entries.groupBy("hash", "block").agg(
+        F.min(F.struct("alone", "set_id", "n", "position")).alias("leader")).select("hash", "block", "leader.*")
+    near = entries.withColumn("block", F.explode(F.array(*(F.col("block") + k for k in (-1, 0, 1)))))
+    to_leaders = materialize(_verified(_pairs(near, leaders), sets), "links")
+
+    classes = components(to_leaders).withColumnRenamed("id", "rep")
+    members = entries.join(classes, "rep", "left").withColumn("class", F.coalesce("component", "rep"))
+    mixed = members.groupBy("hash").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low != high")
+    members = materialize(members.join(mixed.select("hash"), "hash"), "open-entries")
+    near = members.withColumn("block", F.explode(F.array("block", F.col("block") - 1)))
+    return to_leaders.unionByName(_verified(_pairs(near, members, F.col("class") != F.col("class2")), sets))
+
+
+def _pairs(entries: DataFrame, others: DataFrame, which: Column | None = None) -> DataFrame:
+    """Different sets that meet in a block of an index list and may link."""
+    others = others.select("hash", "block", *(F.col(name).alias(f"{name}2") for name in others.columns
+                                              if name not in ("hash", "block")))
+    pairs = entries.join(others, ["hash", "block"]).filter(
+        (F.col("set_id") != F.col("set_id2")) & may_link("n", "position", "n2", "position2"))
+    if which is not None:
+        pairs = pairs.filter(which)
+    return pairs.select(F.least("set_id", "set_id2").alias("x"), F.greatest("set_id", "set_id2").alias("y")).distinct()
 
 
 def _pack(ids: pa.Array, data: np.ndarray, offsets: np.ndarray) -> dict:
