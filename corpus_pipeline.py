@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidewater.llm import ngram_join, quality_rules
+from tidewater.llm import decontamination, mixing, ngram_join, quality_rules, suffix_dedup
 from tidewater.session import materialize
 
 
@@ -18,9 +19,27 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     return ngram_join.keep_one_of_each(docs)
 
 
+def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Texts without the long passages that earlier documents hold."""
+    return suffix_dedup.remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents without passages of the benchmark."""
+    return decontamination.without_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def draw_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """A sample with flattened shares of sources, languages and topics."""
+    return mixing.mix(docs)
+
+
 STAGES = [
     ("quality rules", keep_good),
     ("near copies", keep_one_copy),
+    ("repeated passages", cut_repeats),
+    ("benchmark leaks", drop_leaks),
+    ("training mix", draw_mix),
 ]
 
 
