@@ -35,8 +35,6 @@ MIN_ITEM = 8
 MASKS = ("111011", "11111")
 BLOCK_BYTES = 32 << 20  # benchmark text held by a task at once
 
-WORD_BYTES = W.byte_set(*b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", *range(0x80, 0x100))
-
 
 class Seeds(NamedTuple):
     """The seeds of a block of benchmark items."""
@@ -48,11 +46,6 @@ class Seeds(NamedTuple):
     ids: list
 
 
-def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    starts, ends, first = W.runs(WORD_BYTES[data], offsets)
-    return W.span_hashes(data, starts, ends, W.FOLDED_LETTERS), first
-
-
 def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
     """The hash under ``mask`` at every word that has enough words behind it."""
     size = max(0, len(words) - len(mask) + 1)
@@ -66,7 +59,7 @@ def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
 def index(ids: list, texts: list[str]) -> Seeds:
     """The seeds of benchmark items; those that cross into the next item are
     left out."""
-    words, first = _words(*W.text_bytes(pa.array(texts, pa.string())))
+    words, first = W.plain_words(*W.text_bytes(pa.array(texts, pa.string())))
     item = np.repeat(np.arange(len(texts)), np.diff(first))
     hashes, at = [], []
     for mask in MASKS:
@@ -94,7 +87,7 @@ def best_stretch(agree: np.ndarray) -> tuple[int, int]:
 def leaks(data: np.ndarray, offsets: np.ndarray, seeds: Seeds) -> Iterator[tuple[int, int, int, int, int]]:
     """``(row, item, first word, words, agreeing words)`` for every way in which
     a row holds an item."""
-    words, first = _words(data, offsets)
+    words, first = W.plain_words(data, offsets)
     lines = []
     for mask in MASKS:
         found = _seeds(words, mask)

@@ -38,15 +38,6 @@ SPREAD = LENGTH - GRAM + 1  # grams in a string
 BATCH_BYTES = 1 << 20  # fragments sorted at once; those of one minimum stay together
 
 
-def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
-    """The least or largest of every ``width`` neighbours."""
-    size = 1
-    while size * 2 <= width:
-        values = pick(values[:-size], values[size:])
-        size *= 2
-    return pick(values[:len(values) - (width - size)], values[width - size:]) if size < width else values
-
-
 def minima(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The gram hash at each byte, the least hash in the string that starts at
     each byte, and whether such a string fits in its row."""
@@ -54,7 +45,7 @@ def minima(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
         return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, bool)
     at = np.arange(len(data) - GRAM + 1)
     grams = W.span_hashes(data, at, at + GRAM)
-    least = _slide(grams, SPREAD, np.minimum)
+    least = W.slide(grams, SPREAD, np.minimum)
     fits = np.zeros(len(least), bool)
     for start, end in zip(offsets[:-1], offsets[1:]):
         fits[start:max(start, end - LENGTH + 1)] = True
@@ -75,7 +66,7 @@ def _deal(buckets: int):
                 # A gram counts where it is the least of a string that fits.
                 padded = np.zeros(len(least) + 2 * (SPREAD - 1), np.uint64)
                 padded[SPREAD - 1:SPREAD - 1 + len(least)] = np.where(fits, least, 0)
-                chosen = np.flatnonzero(_slide(padded, SPREAD, np.maximum) == grams)
+                chosen = np.flatnonzero(W.slide(padded, SPREAD, np.maximum) == grams)
                 found.append(grams[chosen])
                 owners.append(ids[row:end][np.searchsorted(offsets, chosen, "right") - 1])
             if not found:
@@ -121,9 +112,11 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The fragments of each text whose strings have a repeated minimum: runs
-    of strings with the same one."""
+    of strings with the same one.  Of equal fragments in a batch only the
+    first goes on; the others are repeats already, sent without their bytes."""
     for batch in batches:
-        repeated = batch.column(2)
+        found: dict[str, list] = {name: [] for name in ("least", "doc_id", "start", "end")}
+        fragments: list[bytes] = []
         for row, end, data, offsets in W.chunks(batch.column(1)):
             _, least, fits = minima(data, offsets)
             change = np.flatnonzero(np.append(True, (least[1:] != least[:-1]) | (fits[1:] != fits[:-1]))) if len(
@@ -132,29 +125,41 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             change, stop = change[fits[change]], stop[fits[change]]
             owner = np.searchsorted(offsets, change, "right") - 1
             value = least[change].view(np.int64)
-            wanted = np.concatenate([np.isin(value[a:b], repeated[row + k].values.to_numpy()) for k, (a, b) in enumerate(
-                zip(np.searchsorted(owner, np.arange(end - row)), np.searchsorted(owner, np.arange(end - row), "right")))])
-            change, stop, owner, value = change[wanted], stop[wanted], owner[wanted], value[wanted]
-            if len(change):
-                whole = data.tobytes()
-                yield pa.RecordBatch.from_pydict({
-                    "least": value, "doc_id": batch.column(0).take(pa.array(owner + row)),
-                    "start": change - offsets[owner],
-                    "fragment": [whole[a:b + LENGTH - 1] for a, b in zip(change, stop)]})
-
-
-def sort_suffixes(text: np.ndarray) -> np.ndarray:
-    """Suffixes of ``text`` (symbols below 512) in the order of their first
-    ``LENGTH`` symbols at least, by doubling the compared length."""
+            edges = np.searchsorted(owner, np.arange(end - row + 1))
+            wanted = np.concatenate([np.isin(value[a:b], batch.column(2)[row + k].values.to_numpy())
+                                     for k, (a, b) in enumerate(zip(edges[:-1], edges[1:]))])
+            change, stop, owner, value = change[wanted], stop[wanted] + LENGTH - 1, owner[wanted], value[wanted]
+            whole = data.tobytes()
+            fragments.extend(whole[a:b] for a, b in zip(change, stop))
+            for name, column in (("least", value), ("doc_id", batch.column(0).to_numpy()[row:end][owner]),
+                                 ("start", change - offsets[owner]), ("end", stop - offsets[owner])):
+                found[name].append(column)
+        if not fragments:
+            continue
+        columns = {name: np.concatenate(parts) for name, parts in found.items()}
+        first: dict[bytes, int] = {}
+        again = np.zeros(len(fragments), bool)
+        for k in np.lexsort((columns["start"], columns["doc_id"])):
+            at = first.setdefault(fragments[k], k)
+            again[k] = at != k and (columns["doc_id"][at], columns["start"][at]) != (columns["doc_id"][k], columns["start"][k])
+        columns["least"] = np.where(again, columns["doc_id"], columns["least"])
+        yield pa.RecordBatch.from_pydict(columns | {
+            "fragment": pa.array([None if gone else part for part, gone in zip(fragments, again)], pa.binary())})
+
+
+def sort_suffixes(text: np.ndarray, length: int = LENGTH) -> np.ndarray:
+    """Suffixes of ``text`` (symbols from 0) in the order of their first
+    ``length`` symbols at least, by doubling the compared length."""
     size = len(text)
-    padded = np.concatenate([text, np.zeros(7, text.dtype)]).astype(np.int64)
+    bits = max(1, int(text.max()).bit_length())
+    width = 62 // bits
+    padded = np.concatenate([text, np.zeros(width, text.dtype)]).astype(np.int64)
     key = np.zeros(size, np.int64)
-    for k in range(7):
-        key = (key << 9) | padded[k:k + size]
-    width = 7
+    for k in range(width):
+        key = (key << bits) | padded[k:k + size]
     while True:
         order = np.argsort(key)
-        if width >= LENGTH:
+        if width >= length:
             return order
         ranks = np.empty(size, np.int64)
         ordered = key[order]
@@ -166,9 +171,9 @@ def sort_suffixes(text: np.ndarray) -> np.ndarray:
         width *= 2
 
 
-def equal_prefixes(text: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+def equal_prefixes(text: np.ndarray, suffixes: np.ndarray, length: int = LENGTH) -> np.ndarray:
     """For each sorted suffix: does it differ from the one before it within
-    ``LENGTH`` symbols?
+    ``length`` symbols?
 
     Works on the Burrows-Wheeler transform alone.  Two suffixes that begin with
     the same symbol share a prefix of n + 1 symbols if the suffixes behind that
@@ -179,7 +184,7 @@ def equal_prefixes(text: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     symbol = last[behind]
     differs = np.append(True, symbol[1:] != symbol[:-1])
     open_ = np.flatnonzero(~differs).astype(np.int32)
-    for _ in range(LENGTH - 1):
+    for _ in range(length - 1):
         if not len(open_):
             break
         interval = np.cumsum(differs, dtype=np.int32)
@@ -213,8 +218,12 @@ def repeated_strings(fragments: list[bytes]) -> np.ndarray:
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``(doc_id, start, end)``: bytes to remove, found among the fragments
     dealt to this task."""
-    tables = [batch for batch in batches if len(batch)]
-    if not tables:
+    tables = []
+    for batch in batches:
+        known = pc.is_null(batch["fragment"])
+        yield batch.filter(known).select(["doc_id", "start", "end"])
+        tables.append(batch.filter(pc.invert(known)))
+    if not sum(map(len, tables)):
         return
     table = pa.Table.from_batches(tables).sort_by(
         [("least", "ascending"), ("doc_id", "ascending"), ("start", "ascending")])
@@ -264,7 +273,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 .mapInArrow(_repeated, "doc_id long, least long")
                 .groupBy("doc_id").agg(F.collect_set("least").alias("repeated")))
     return (texts.join(repeated, "doc_id").select("doc_id", "text", "repeated")
-            .mapInArrow(_cut, "least long, doc_id long, start long, fragment binary")
+            .mapInArrow(_cut, "least long, doc_id long, start long, end long, fragment binary")
             .repartition(buckets, "least")
             .mapInArrow(_spans, "doc_id long, start long, end long")
             .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))

@@ -28,6 +28,8 @@ def byte_set(*values: int) -> np.ndarray:
 
 SPACES = byte_set(0x20, *range(0x09, 0x0E))
 CONTINUATION = byte_set(*range(0x80, 0xC0))  # UTF-8 bytes that start no character
+LETTER_BYTES = byte_set(*b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", *range(0x80, 0x100))
+PLAIN_BYTES = LETTER_BYTES | byte_set(*b"0123456789")
 
 LETTERS = np.random.default_rng(20_240_501).integers(1, 2**63, 256, np.uint64)
 FOLDED_LETTERS = LETTERS.copy()  # A-Z count as a-z
@@ -123,6 +125,21 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray,
     return span_hashes(data, starts, ends, letters), first
 
 
+def plain_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As ``word_hashes`` for runs of letters and digits only."""
+    starts, ends, first = runs(PLAIN_BYTES[data], offsets)
+    return span_hashes(data, starts, ends, FOLDED_LETTERS), first
+
+
+def slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+    """The least or largest of every ``width`` neighbours."""
+    size = 1
+    while size * 2 <= width:
+        values = pick(values[:-size], values[size:])
+        size *= 2
+    return pick(values[:len(values) - (width - size)], values[width - size:]) if size < width else values
+
+
 def shingle_hashes(words: np.ndarray, first: np.ndarray,
                    width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A hash of every run of ``width`` words within a row, the word it starts
@@ -146,3 +163,30 @@ def shingle_hashes(words: np.ndarray, first: np.ndarray,
     if len(short):
         out[begin[short]] = combined(first[short], counts[short])
     return out, at, begin
+
+
+def grams(data: np.ndarray, length: int, bits: int) -> np.ndarray:
+    """A hash of ``bits`` bits of the ``length`` bytes from each byte on."""
+    padded = np.concatenate([FOLDED_LETTERS[data], np.zeros(length, np.uint64)])
+    out = np.zeros(len(data), np.uint64)
+    for k in range(length):
+        out = out * np.uint64(BASE) + padded[k:k + len(data)]
+    return ((out ^ (out >> np.uint64(29))) * np.uint64(BASE) >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def spelled(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every byte of some spans: where it is, how many bytes of its span are
+    left, and which span it is."""
+    size = ends - starts
+    span = np.repeat(np.arange(len(size)), size)
+    at = np.arange(len(span)) - np.repeat(np.cumsum(size) - size, size) + starts[span]
+    return at, ends[span] - at, span
+
+
+def parts(first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cut each row's words into passages of ``size``, the last shorter: the
+    first word of every passage, with the end, and the row of each."""
+    counts = -(-np.diff(first) // size)
+    row = np.repeat(np.arange(len(counts)), counts)
+    begin = first[:-1][row] + size * (np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts))
+    return np.append(begin, first[-1]), row
