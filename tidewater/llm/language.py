@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tidewater.llm import words as W
 from tidewater.llm.training import held_out, sample
 
-TRAINING_DOCS = 4000
+TRAINING_DOCS = 2000
 LONGEST = 4
 TABLE_BITS = 16  # n-grams of one length are counted by hashes of this many bits
 MIN_COUNT = 3  # a word seen less often is spelled out
@@ -45,26 +45,30 @@ def train(texts: list[str], languages: list[str]) -> Model | None:
     names = sorted(set(languages))
     if not names:
         return None
-    data, offsets = W.text_bytes(pa.array(texts, pa.string()))
+    count = len(names)
     label = np.array([names.index(language) for language in languages])
-    starts, ends, first, hashes = _words(data, offsets)
-    of_word = np.repeat(label, np.diff(first))
+    grams = [np.zeros((1 << TABLE_BITS) * count) for _ in range(LONGEST)]
+    seen = []
+    for row, end, data, offsets in W.chunks(pa.array(texts, pa.string())):
+        starts, ends, first, hashes = _words(data, offsets)
+        of_word = np.repeat(label[row:end], np.diff(first))
+        seen.append(np.stack([hashes, of_word.astype(np.uint64)]))
+        at, left, word = W.spelled(starts, ends)
+        for length in range(1, LONGEST + 1):
+            fits = left >= length
+            grams[length - 1] += np.bincount(
+                W.grams(data, length, TABLE_BITS)[at[fits]] * count + of_word[word[fits]], minlength=len(grams[0]))
 
     def log_frequency(counts: np.ndarray) -> np.ndarray:
         return np.log((counts + 0.1) / (counts.sum(axis=0) + 0.1 * len(counts))).astype(np.float32)
 
+    hashes, of_word = np.concatenate(seen, axis=1)
     known, inverse, total = np.unique(hashes, return_inverse=True, return_counts=True)
-    counts = np.bincount(inverse * len(names) + of_word, minlength=len(known) * len(names)).reshape(-1, len(names))
+    counts = np.bincount(inverse * count + of_word.astype(np.int64), minlength=len(known) * count).reshape(-1, count)
     often = total >= MIN_COUNT
-    at, left, word = W.spelled(starts, ends)
-    scores, seen = [], []
-    for length in range(1, LONGEST + 1):
-        fits = left >= length
-        grams = np.bincount(W.grams(data, length, TABLE_BITS)[at[fits]] * len(names) + of_word[word[fits]],
-                            minlength=(1 << TABLE_BITS) * len(names)).reshape(-1, len(names))
-        scores.append(log_frequency(grams))
-        seen.append(grams.sum(axis=1) >= MIN_COUNT)
-    return Model(names, known[often], log_frequency(counts)[often], scores, seen)
+    tables = [table.reshape(-1, count) for table in grams]
+    return Model(names, known[often], log_frequency(counts)[often], [log_frequency(table) for table in tables],
+                 [table.sum(axis=1) >= MIN_COUNT for table in tables])
 
 
 def score(model: Model, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
