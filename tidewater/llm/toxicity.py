@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tidewater.llm import words as W
 from tidewater.llm.training import held_out, labelled_texts
 
-TRAINING_DOCS = 2000
+TRAINING_DOCS = 1500
 PASSAGE = 8
 LENGTHS = (3, 4, 5)
 TABLE_BITS = 17
@@ -70,22 +70,34 @@ def worst_passage(scores: np.ndarray, data: np.ndarray, offsets: np.ndarray) ->
     return out
 
 
+def worst_passages(scores: np.ndarray, texts: list[str]) -> np.ndarray:
+    """``worst_passage`` of each of many texts."""
+    return np.concatenate([worst_passage(scores, data, offsets)
+                           for _, _, data, offsets in W.chunks(pa.array(texts, pa.string()))])
+
+
 class _Trainer:
     """Vectors and softmax weights, with the words of the training texts."""
 
     def __init__(self, texts: list[str]) -> None:
-        data, offsets = W.text_bytes(pa.array(texts, pa.string()))
-        starts, ends, self.first, own = _words(data, offsets)
-        hashes = W.span_hashes(data, starts, ends, W.FOLDED_LETTERS)
-        _, index, self.word = np.unique(hashes, return_index=True, return_inverse=True)
-        at, left, of = W.spelled(starts[index], ends[index])
-        pieces, owners = [own[index]], [np.arange(len(index))]
-        for length in LENGTHS:
-            fits = left >= length
-            pieces.append(W.grams(data, length, TABLE_BITS)[at[fits]])
-            owners.append(of[fits])
-        self.piece, self.owner = np.concatenate(pieces), np.concatenate(owners)
-        self.pieces = np.bincount(self.owner, minlength=len(index))
+        hashes, counts, pieces, owners = [], [], [], []
+        for _, _, data, offsets in W.chunks(pa.array(texts, pa.string())):
+            starts, ends, first, own = _words(data, offsets)
+            hashes.append(W.span_hashes(data, starts, ends, W.FOLDED_LETTERS))
+            counts.append(np.diff(first))
+            kind, index = np.unique(hashes[-1], return_index=True)
+            at, left, of = W.spelled(starts[index], ends[index])
+            pieces.append(own[index])
+            owners.append(kind)
+            for length in LENGTHS:
+                fits = left >= length
+                pieces.append(W.grams(data, length, TABLE_BITS)[at[fits]])
+                owners.append(kind[of[fits]])
+        self.first = np.concatenate([[0], np.cumsum(np.concatenate(counts))])
+        words, self.word = np.unique(np.concatenate(hashes), return_inverse=True)
+        # A word of several chunks has all its pieces once for each of them.
+        self.piece, self.owner = np.concatenate(pieces), np.searchsorted(words, np.concatenate(owners))
+        self.pieces = np.bincount(self.owner, minlength=len(words))
         random = np.random.default_rng(7)
         self.weights = [random.normal(0, 0.1, (1 << TABLE_BITS, SIZE)), random.normal(0, 1, SIZE), np.zeros(1)]
 
@@ -135,7 +147,7 @@ def train(texts: list[str], toxic: np.ndarray, share: float = 0.5) -> Model | No
         begin, end = cuts[:-1][best], cuts[1:][best]
     scores = trainer.weights[0] @ trainer.weights[1]
     aside = held if held.any() else ~held
-    level = worst_passage(scores, *W.text_bytes(pa.array([t for t, a in zip(texts, aside) if a], pa.string())))
+    level = worst_passages(scores, [text for text, chosen in zip(texts, aside) if chosen])
     slope, offset = calibrate(level[np.isfinite(level)], toxic[aside][np.isfinite(level)])
     in_sample = toxic.mean()
     return Model(scores.astype(np.float32), slope,
