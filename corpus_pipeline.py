@@ -9,8 +9,15 @@ from tidewater.llm import decontamination, mixing, ngram_join, quality_rules, su
 from tidewater.session import materialize
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a thousand at a time.  Whole documents are large
+    rows, and the workers of one executor serve all stages."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the weighed quality rules accept."""
+    small_batches(spark)
     return quality_rules.keep_good(docs)
 
 
