@@ -352,3 +352,19 @@ def test_partitioned_merge_recovers_from_a_crash_after_staging(spark, tmp_path,
     table.merge(different, 0)
     got = sorted((r.account_id, r.log_ts, r.amount) for r in table.read(spark).collect())
     assert got == [(1, T(2020, 1, 1), 15), (2, T(2020, 1, 2), 20), (3, T(2020, 1, 1, 5), 7)]
+
+
+@pytest.mark.parametrize("value", ["%sjunk", "%s%s", "%s]", "[%s]", "null", ""])
+def test_only_a_single_json_object_is_a_click(spark, value):
+    good = '{"timestamp":"02-03-2026 09:00:00:000","page":"/a"}'
+    rows = [(None, text.encode(), "t", 0, 0, None) for text in (good, value.replace("%s", good), good.replace('"', "'"))]
+    topic = spark.createDataFrame(
+        rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    assert [r["reject_reason"] for r in ingest.parse_clicks(topic).collect()] == [None, "not_json", "not_json"]
+
+
+def test_line_break_in_a_number_is_a_bad_value(spark):
+    topic = spark.createDataFrame(
+        [(None, b"1,188\n,2020-01-01 00:12:00", "t", 0, 0, None)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    assert ingest.parse_transactions(topic).first()["reject_reason"] == "bad_value"

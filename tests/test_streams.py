@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tests.compare import assert_same_rows
 from tidewater.operators import ingest, reports
@@ -284,22 +285,48 @@ def test_payment_job_replayed_batch_keeps_versions(spark, sf001, tmp_path, monke
     assert_same_rows(table.read(spark).toPandas(), expected)
 
 
-def test_continuous_arrival_time_job_closes_windows_while_input_is_idle(spark, tmp_path):
+def _clicks_per_page(spark, folder):
     from tidewater.plans.common import parsed_clicks
-    from tidewater.operators import windows as window_ops
+    return ingest.accepted(parsed_clicks(spark, folder), ["page"]).where("page IS NOT NULL").groupBy("page").count()
+
+
+def test_continuous_arrival_time_job_counts_every_click_however_old(spark, tmp_path):
     from tidewater.streaming.clicks import read_stats_records, run_click_event_count
     from tests.conftest import data_dir
     folder = data_dir("sf0.001")
-    # Runs until stopped; the input is all there at the start, then stays idle.
+    # Runs until stopped; the input was appended long ago and then stays idle.
     with pytest.raises(TimeoutError):
         run_click_event_count(spark, folder, "click_topic", str(tmp_path / "out"), str(tmp_path / "ck"),
-                              event_time=False, trigger={"processingTime": "500 milliseconds"}, timeout_s=20)
-    p = parsed_clicks(spark, folder)
-    arrivals = ingest.accepted(p.withColumnRenamed("timestamp", "arrival"), ["arrival", "page"]).where(
-        F.col("page").isNotNull())
-    expected = window_ops.click_counts(arrivals, "15 seconds", time_col="arrival")
-    got = read_stats_records(spark, str(tmp_path / "out")).select("windowStart", "windowEnd", "page", "count")
-    assert_same_rows(got.toPandas(), expected.toPandas())
+                              event_time=False, trigger={"processingTime": "500 milliseconds"}, timeout_s=40)
+    got = read_stats_records(spark, str(tmp_path / "out")).groupBy("page").agg(F.sum("count").alias("count"))
+    assert_same_rows(got.toPandas(), _clicks_per_page(spark, folder).toPandas())
+
+
+def test_bounded_arrival_time_job_does_not_depend_on_the_batches(spark, sf001, tmp_path):
+    from tidewater.streaming.clicks import read_stats_records, run_click_event_count
+    spark.read.parquet(f"{sf001}/click_topic.parquet").repartition(5).write.parquet(str(tmp_path / "click_topic.parquet"))
+    results = []
+    for limit in (None, 1):
+        run_click_event_count(spark, str(tmp_path), "click_topic", str(tmp_path / f"out{limit}"),
+                              str(tmp_path / f"ck{limit}"), event_time=False, max_files_per_trigger=limit)
+        results.append(read_stats_records(spark, str(tmp_path / f"out{limit}")).select("windowStart", "page", "count"))
+    assert_same_rows(results[0].toPandas(), results[1].toPandas())
+    got = results[1].groupBy("page").agg(F.sum("count").alias("count"))
+    assert_same_rows(got.toPandas(), _clicks_per_page(spark, sf001).toPandas())
+
+
+def test_new_job_updates_a_keyed_table_that_another_job_wrote(spark, tmp_path):
+    from tidewater.streaming.runner import await_all, start_foreach_batch
+    from tidewater.streaming.sinks import KeyedTable
+    schema = T.StructType.fromDDL("k INT, day STRING, v INT")
+    for part in ("day", None):
+        table = KeyedTable(str(tmp_path / f"table-{part}"), ["k"], schema, partition_by=part)
+        for value in (10, 99):
+            source = str(tmp_path / f"in-{part}-{value}")
+            spark.createDataFrame([(1, "a", value)], schema).write.parquet(source)
+            await_all(start_foreach_batch(spark.readStream.schema(schema).parquet(source), table.sink(),
+                                          str(tmp_path / f"ck-{part}-{value}")))
+        assert [row["v"] for row in table.read(spark).collect()] == [99]
 
 
 def test_topic_scan_with_a_per_trigger_limit_keeps_every_record(spark, sf001, tmp_path):

@@ -18,7 +18,7 @@ from tidewater.functions.provinces import valid_province_id
 from tidewater.functions.times import parse_click_time, parse_event_time
 from tidewater.schemas import CLICK_JSON, PAYMENT_JSON
 
-_CORRUPT = "_corrupt"
+_CLOSED = "_closed"
 _ENVELOPE = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
 NOT_JSON = "not_json"
@@ -28,23 +28,20 @@ EMPTY_FIELD = "empty_field"
 BAD_VALUE = "bad_value"
 
 
-def _with_corrupt(schema: T.StructType) -> T.StructType:
-    return T.StructType(schema.fields + [T.StructField(_CORRUPT, T.StringType())])
-
-
 def _json(text: Column, schema: T.StructType) -> Column:
-    return F.from_json(text, _with_corrupt(schema),
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    """``text`` as the field ``value`` of an object that goes on after it.
 
+    The field behind it is read only if ``text`` is exactly one JSON value, so
+    trailing text, a second object or a stray bracket leave it null.
+    """
+    whole = T.StructType([T.StructField("value", schema), T.StructField(_CLOSED, T.BooleanType())])
+    return F.from_json(F.concat(F.lit('{"value":'), text, F.lit(f',"{_CLOSED}":true}}')), whole,
+                       {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
 
-def _not_object(text: Column, parsed: Column) -> Column:
-    """True unless ``text`` is one JSON object.
 
-    The typed parse also marks an object whose field has the wrong type as
-    corrupt, so only those rare marked rows pay for a second, key-only parse.
-    """
-    return (parsed.isNull()
-            | (parsed[_CORRUPT].isNotNull() & F.json_object_keys(text).isNull()))
+def _not_object(parsed: Column) -> Column:
+    """True unless the text given to ``_json`` is one JSON object."""
+    return parsed["value"].isNull() | parsed[_CLOSED].isNull()
 
 
 def accepted(parsed: DataFrame, columns: list[str], allow: tuple[str, ...] = ()) -> DataFrame:
@@ -73,9 +70,9 @@ def parse_clicks(topic: DataFrame, twelve_hour: bool = False) -> DataFrame:
     parsed = topic.select(*_ENVELOPE, _json(text, CLICK_JSON).alias("_j"))
     return parsed.select(
         *_ENVELOPE,
-        F.when(_not_object(F.col("value").cast("string"), F.col("_j")), F.lit(NOT_JSON)).alias("reject_reason"),
-        parse_click_time(F.col("_j.timestamp"), twelve_hour).alias("event_time"),
-        F.col("_j.page").alias("page"),
+        F.when(_not_object(F.col("_j")), F.lit(NOT_JSON)).alias("reject_reason"),
+        parse_click_time(F.col("_j.value.timestamp"), twelve_hour).alias("event_time"),
+        F.col("_j.value.page").alias("page"),
     )
 
 
@@ -102,8 +99,8 @@ def strict(parsed: DataFrame, what: str) -> DataFrame:
 
 # --- transactions ---------------------------------------------------------
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_EVENT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,3})?$"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_EVENT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,3})?\z"
 
 
 def parse_transactions(topic: DataFrame) -> DataFrame:
@@ -162,12 +159,12 @@ def parse_payments(topic: DataFrame) -> DataFrame:
     ``bad_province`` for an id that is null or outside 0 to 6."""
     text = F.col("value").cast("string")
     parsed = topic.select(*_ENVELOPE, _json(text, PAYMENT_JSON).alias("_j"))
-    not_json = _not_object(F.col("value").cast("string"), F.col("_j"))
+    not_json = _not_object(F.col("_j"))
     return parsed.select(
         *_ENVELOPE,
         F.when(not_json, F.lit(NOT_JSON))
-         .when(~valid_province_id(F.col("_j.provinceId")), F.lit(BAD_PROVINCE)).alias("reject_reason"),
-        *[F.col(f"_j.{f.name}").alias(f.name) for f in PAYMENT_JSON.fields],
+         .when(~valid_province_id(F.col("_j.value.provinceId")), F.lit(BAD_PROVINCE)).alias("reject_reason"),
+        *[F.col(f"_j.value.{f.name}").alias(f.name) for f in PAYMENT_JSON.fields],
     )
 
 

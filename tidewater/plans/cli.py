@@ -109,7 +109,7 @@ def main(argv: list[str] | None = None) -> None:
         trigger = {"processingTime": "1 second"} if args.continuous else None
         clicks.run_click_event_count(spark, args.input_folder, args.input_topic, args.output, checkpoint,
                                      quarantine=args.quarantine, event_time=args.event_time, trigger=trigger,
-                                     timeout_s=None if args.continuous else 3600,
+                                     timeout_s=None,
                                      kafka_servers=args.kafka_servers)
     elif args.job == "spend-report":
         history = spark.read.parquet(f"{args.history.rstrip('/')}/spend_history.parquet") if args.history else None
@@ -117,7 +117,7 @@ def main(argv: list[str] | None = None) -> None:
                                history=history, quarantine=args.quarantine, tumbling=args.tumbling,
                                max_lateness=args.max_lateness, kafka_servers=args.kafka_servers,
                                trigger=spend.CHECKPOINT_EVERY if args.continuous else None,
-                               timeout_s=None if args.continuous else 3600)
+                               timeout_s=None)
     elif args.job == "generate":
         start_generator(spark, args).awaitTermination()
     elif args.job == "spend-dashboard":
@@ -133,7 +133,7 @@ def main(argv: list[str] | None = None) -> None:
         payments.run_province_totals(spark, args.input_folder, args.input_topic, args.index, args.checkpointing,
                                      docs=docs, quarantine=args.quarantine, starting=args.starting,
                                      trigger={"processingTime": "1 second"} if args.continuous else None,
-                                     timeout_s=None if args.continuous else 3600,
+                                     timeout_s=None,
                                      kafka_servers=args.kafka_servers)
 
 

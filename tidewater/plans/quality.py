@@ -61,7 +61,7 @@ def txn_key_check(spark: SparkSession, folder: str) -> DataFrame:
     value has no readable account id)."""
     parsed = parsed_transactions(spark, folder)
     fields = F.split(F.col("value").cast("string"), ",", -1)
-    account = F.when((F.size(fields) == 3) & F.get(fields, 0).rlike(r"^[+-]?[0-9]+$"),
+    account = F.when((F.size(fields) == 3) & F.get(fields, 0).rlike(r"^[+-]?[0-9]+\z"),
                      F.get(fields, 0).try_cast("bigint"))
     status = (F.when(F.col("key").isNull(), F.lit("no_key"))
               .when(account.isNull(), F.lit("no_account"))
