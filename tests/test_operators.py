@@ -77,30 +77,34 @@ def test_keyed_table_skips_a_replayed_batch(spark, tmp_path):
     table.merge(second, 1)
     table.merge(second.withColumn("pay_amount", F.lit(99.0)), 1)  # replay of batch 1: ignored
     assert sorted(table.read(spark).collect()) == [("Beijing", 25.0), ("Xizang", 5.0)]
-    assert table.versions(spark) == [1, 2]
-    for b in range(2, 6):
-        table.merge(second, b)
-    # Only the last versions this table wrote are kept.
-    assert table.versions(spark) == [4, 5, 6]
-    assert sorted(table.read(spark).collect()) == [("Beijing", 25.0), ("Xizang", 5.0)]
 
 
-def test_bucketed_document_table_rewrites_touched_bucket_only(spark, tmp_path):
+def test_keyed_table_folds_changes_and_lets_earlier_readers_finish(spark, tmp_path):
+    from tidewater.schemas import PROVINCE_TOTALS
+    from tidewater.streaming.sinks import KeyedTable
+    table = KeyedTable(str(tmp_path / "totals"), ["province"], PROVINCE_TOTALS, compact_every=2)
+    table.seed(spark, spark.createDataFrame([("Beijing", 0.0), ("Xizang", 5.0)], PROVINCE_TOTALS))
+    for b in range(12):
+        before = table.read(spark)
+        table.merge(spark.createDataFrame([("Beijing", b + 1.0)], PROVINCE_TOTALS), b)
+        assert sorted(before.collect()) == [("Beijing", float(b)), ("Xizang", 5.0)]
+        assert sorted(table.read(spark).collect()) == [("Beijing", b + 1.0), ("Xizang", 5.0)]
+    assert len(list((tmp_path / "totals").iterdir())) < 12  # of 19 written
+
+
+def test_document_table_writes_only_the_documents_of_a_batch(spark, tmp_path):
     from tidewater.streaming.payments import document_table
-    table = document_table(str(tmp_path / "index"), buckets=4)
+    table = document_table(str(tmp_path / "index"))
     table.seed(spark, docs(spark))
-    live = tmp_path / "index" / "live"
-    before = {p.name: sorted(f.name for f in p.iterdir()) for p in live.iterdir() if p.is_dir()}
     batch = documents.totals_as_documents(
         spark.createDataFrame([("Beijing", 25.0)], "province STRING, pay_amount DOUBLE"))
-    table.merge(batch, 0, documents.upsert_documents)
-    table.merge(batch, 0, documents.upsert_documents)  # replay: ignored
+    table.merge(batch, 0, documents.next_versions)
+    table.merge(batch, 0, documents.next_versions)  # replay: ignored
     rows = {(r._index, r._id): (r._version, r._source) for r in table.read(spark).collect()}
     assert rows[("platform_pay_amount_1", "Beijing")] == (2, '{"province":"Beijing","pay_amount":25.0}')
     assert len(rows) == 7
-    after = {p.name: sorted(f.name for f in p.iterdir()) for p in live.iterdir() if p.is_dir()}
-    changed = [b for b in before if before[b] != after.get(b)]
-    assert len(changed) == 1
+    change = max((tmp_path / "index").iterdir())
+    assert spark.read.parquet(str(change)).count() == 1
 
 
 # --- clicks ---------------------------------------------------------------
@@ -332,28 +336,27 @@ def test_top_k_ranks_ties_by_key(spark):
     assert [(r.rank, r.k) for r in top_k(df, "k", "v", 2).orderBy("rank").collect()] == [(1, "a"), (2, "b")]
 
 
-def test_partitioned_merge_recovers_from_a_crash_after_staging(spark, tmp_path, monkeypatch):
-    from tidewater.streaming.spend import report_table
+def test_keyed_table_passes_over_a_half_written_batch(spark, tmp_path):
+    from tidewater.streaming.spend import REPORT_SCHEMA, report_table
     table = report_table(str(tmp_path / "report"))
-    history = spark.createDataFrame([(1, T(2020, 1, 1), 10), (2, T(2020, 1, 2), 20)], "account_id BIGINT, log_ts TIMESTAMP, amount BIGINT")
-    table.seed(spark, history)
-    batch = spark.createDataFrame([(1, T(2020, 1, 1), 15), (3, T(2020, 1, 1, 5), 7)], "account_id BIGINT, log_ts TIMESTAMP, amount BIGINT")
-    real_swap = type(table)._overwrite_partitions
-
-    def crash(self, df):
-        raise RuntimeError("lost the driver")
-
-    monkeypatch.setattr(type(table), "_overwrite_partitions", crash)
-    with pytest.raises(RuntimeError):
-        table.merge(batch, 0)
-    monkeypatch.setattr(type(table), "_overwrite_partitions", real_swap)
-    # The replay reuses the staged merge: rows that differ on the second delivery are not applied.
-    different = batch.withColumn("amount", F.lit(999).cast("bigint"))
-    table.merge(different, 0)
+    table.seed(spark, spark.createDataFrame([(1, T(2020, 1, 1), 10), (2, T(2020, 1, 2), 20)], REPORT_SCHEMA))
+    table.merge(spark.createDataFrame([(1, T(2020, 1, 1), 999)], REPORT_SCHEMA), 0)
+    (max((tmp_path / "report").iterdir()) / "_SUCCESS").unlink()  # as if the driver was lost while it wrote
+    assert {r.amount for r in table.read(spark).collect()} == {10, 20}
+    table.merge(spark.createDataFrame([(1, T(2020, 1, 1), 15), (3, T(2020, 1, 1, 5), 7)], REPORT_SCHEMA), 0)
     got = sorted((r.account_id, r.log_ts, r.amount) for r in table.read(spark).collect())
     assert got == [(1, T(2020, 1, 1), 15), (2, T(2020, 1, 2), 20), (3, T(2020, 1, 1, 5), 7)]
 
 
+def test_generated_topic_can_be_read_as_a_topic(spark, tmp_path):
+    from tidewater.operators.publish import to_envelope, write_topic
+    from tidewater.plans.clicks import clicks_ingest_json
+    rows = generate.generate_clicks(spark, 1000)
+    write_topic(to_envelope(rows, topic="click-input", offset="id"), str(tmp_path / "click_topic.parquet"))
+    clicks = clicks_ingest_json(spark, str(tmp_path))
+    assert clicks.count() == clicks.select("partition", "offset").distinct().count() == 1000
+
+
 @pytest.mark.parametrize("value", ["%sjunk", "%s%s", "%s]", "[%s]", "null", ""])
 def test_only_a_single_json_object_is_a_click(spark, value):
     good = '{"timestamp":"02-03-2026 09:00:00:000","page":"/a"}'

@@ -83,9 +83,6 @@ def generate_transactions(spark: SparkSession, n: int, seed: int = 0,
     totals = rows.groupBy("block").agg(F.sum("gap").alias("block_total"))
     # One row per block: at most n / block_rows rows, so a single-task running sum is cheap.
     offsets = totals.select("block", (F.sum("block_total").over(Window.orderBy("block")) - F.col("block_total")).alias("before"))
-    n_blocks = max(1, -(-n // block_rows))
-    if n_blocks <= 100_000:
-        offsets = F.broadcast(offsets)
     inside = Window.partitionBy("block").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     timed = (rows.join(offsets, "block")
              .select("id", (F.col("before") + F.sum("gap").over(inside)).alias("elapsed")))

@@ -45,15 +45,21 @@ def payment_value(df: DataFrame) -> Column:
 
 
 def to_envelope(df: DataFrame, value: str = "value", key: str | None = None,
-                timestamp: str | None = None, topic: str | None = None) -> DataFrame:
+                timestamp: str | None = None, topic: str | None = None, offset: str | None = None) -> DataFrame:
     """Rows as records ready for a topic sink: binary ``key`` and ``value``,
-    the topic name and an optional record timestamp."""
+    the topic name and an optional record timestamp.  ``offset`` names a column
+    that numbers the rows: with it the records have all columns of a stored
+    topic of one partition, and the present time if they have no other."""
     cols = [(F.col(key).cast("binary") if key else F.lit(None).cast("binary")).alias("key"),
             F.encode(F.col(value), "UTF-8").alias("value")]
     if topic is not None:
         cols.append(F.lit(topic).alias("topic"))
     if timestamp is not None:
         cols.append(F.col(timestamp).alias("timestamp"))
+    elif offset is not None:
+        cols.append(F.current_timestamp().alias("timestamp"))
+    if offset is not None:
+        cols += [F.lit(0).alias("partition"), F.col(offset).cast("long").alias("offset")]
     return df.select(*cols)
 
 

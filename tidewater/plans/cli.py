@@ -23,7 +23,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from tidewater.session import configure_streams, scratch_dir, use_utc
+from tidewater.session import scratch_dir, use_utc
 from tidewater.operators import generate, serving
 from tidewater.operators.publish import to_envelope
 from tidewater.streaming import clicks, payments, spend
@@ -85,11 +85,11 @@ def start_generator(spark: SparkSession, args):
     import datetime as dt
     ids = generate.id_stream(spark, args.rows_per_batch)
     if args.kind == "clicks":
-        rows, topic = generate.clicks_from_ids(ids), "click-input"
+        rows, topic, offset = generate.clicks_from_ids(ids), "click-input", "id"
     else:
         start = dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
-        rows, topic = generate.payments_from_ids(ids, start, args.seed), "pay-json"
-    records = to_envelope(rows, "value", topic=topic)
+        rows, topic, offset = generate.payments_from_ids(ids, start, args.seed), "pay-json", "orderId"
+    records = to_envelope(rows, "value", topic=topic, offset=offset)
     trigger = {"processingTime": args.every}
     if args.kafka_servers:
         return start_to_kafka(records, args.kafka_servers, args.output, args.checkpointing, trigger)
@@ -103,7 +103,6 @@ def main(argv: list[str] | None = None) -> None:
         parser.error("give --input-folder or --kafka-servers")
     spark = SparkSession.builder.appName(f"tidewater-{args.job}").getOrCreate()
     use_utc(spark)
-    configure_streams(spark)
     if args.job == "click-count":
         checkpoint = args.checkpointing or scratch_dir(spark, "click-count")
         trigger = {"processingTime": "1 second"} if args.continuous else None

@@ -73,12 +73,13 @@ FROM r
 
 
 def _publish(spark: SparkSession, rows: DataFrame, name: str, key: str | None = None,
-             timestamp: str | None = None, topic: str | None = None) -> DataFrame:
+             timestamp: str | None = None, topic: str | None = None, offset: str = "id") -> DataFrame:
     """Write the generated rows, then their records to a topic folder; return the rows as written."""
     work = scratch_dir(spark, name)
     rows.write.parquet(f"{work}/rows")
     written = spark.read.parquet(f"{work}/rows")
-    write_topic(to_envelope(written, "value", key=key, timestamp=timestamp, topic=topic), f"{work}/topic")
+    write_topic(to_envelope(written, "value", key=key, timestamp=timestamp, topic=topic, offset=offset),
+                f"{work}/topic")
     return written
 
 
@@ -106,4 +107,4 @@ def payment_generator_job(spark: SparkSession, folder: str, topic: str = "pay_to
     n = stored.count()
     start = stored.select(F.date_trunc("second", F.min("timestamp"))).scalar()
     rows = generate.generate_payments(spark, n, start, SEED)
-    return _publish(spark, rows, "payment_generator_job", topic="pay-json")
+    return _publish(spark, rows, "payment_generator_job", topic="pay-json", offset="orderId")

@@ -74,13 +74,12 @@ def topic_resent_values(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic: values that arrived more than once and the extra copies.
 
     At-least-once producers resend a record after a failure; the jobs count
-    every copy, so this is the size of that effect.  Grouping by value is
-    combined per task before the shuffle, so a value sent many times costs
-    one partial row per task.
+    every copy, so this is the size of that effect.  Values are compared by
+    their 256-bit digests, so no payload is shuffled.
     """
     prepare(spark)
-    topics = [read_topic(spark, folder, t).select("topic", "value") for t in (CLICK_TOPIC, TXN_TOPIC, PAY_TOPIC)]
+    topics = [read_topic(spark, folder, t).select("topic", F.unhex(F.sha2("value", 256)).alias("digest")) for t in (CLICK_TOPIC, TXN_TOPIC, PAY_TOPIC)]
     allv = topics[0].unionByName(topics[1]).unionByName(topics[2])
-    copies = allv.groupBy("topic", "value").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    copies = allv.groupBy("topic", "digest").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
     return copies.groupBy("topic").agg(F.count(F.lit(1)).alias("resent_values"),
                                        F.sum(F.col("copies") - 1).alias("extra_copies"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -206,10 +208,11 @@ def spend_report_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return reports.upsert(spend_report_scan(spark, folder), batch)
 
 
-def account_spend_total(spark: SparkSession, folder: str) -> DataFrame:
-    """One point per account over the whole stored report."""
+def account_spend_total(spark: SparkSession, folder: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """One point per account over the whole stored report, at the query time
+    ``as_of`` or else the end of the newest stored hour."""
     report = spend_report_scan(spark, folder)
-    return serving.account_series(report, newest_report_hour_end(report))
+    return serving.account_series(report, as_of or newest_report_hour_end(report))
 
 
 def account_spend_gauge(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,10 +220,10 @@ def account_spend_gauge(spark: SparkSession, folder: str) -> DataFrame:
     return serving.gauge(account_spend_total(spark, folder))
 
 
-def spend_dashboard_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The spend gauge panel: point, mean and band per account."""
+def spend_dashboard_job(spark: SparkSession, folder: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """The spend gauge panel: point, mean and band per account; ``as_of`` as above."""
     report = spend_report_scan(spark, folder)
-    return serving.spend_dashboard(report, newest_report_hour_end(report))
+    return serving.spend_dashboard(report, as_of or newest_report_hour_end(report))
 
 
 def top_accounts_by_spend(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,8 +232,8 @@ def top_accounts_by_spend(spark: SparkSession, folder: str) -> DataFrame:
     return top_k(totals, "account_id", "value", 10).select("rank", "account_id", "value")
 
 
-def spend_gauge_from_transactions(spark: SparkSession, folder: str) -> DataFrame:
+def spend_gauge_from_transactions(spark: SparkSession, folder: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Hourly report, per-account total and band, straight from transactions."""
     report = spend_report_hourly(spark, folder)
-    series = serving.account_series(report, newest_report_hour_end(report))
+    series = serving.account_series(report, as_of or newest_report_hour_end(report))
     return series.select("time", "metric", "value", serving.band(F.col("value")).alias("band"))

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidewater.session import configure_streams
+
 APPEND, UPDATE = "append", "update"
 
 
 def _writer(df: DataFrame, checkpoint: str, mode: str, trigger: dict | None, name: str | None):
+    configure_streams(df.sparkSession)
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)

@@ -36,6 +36,6 @@ def start_refresh(spark: SparkSession, panel: Callable[[SparkSession], DataFrame
     ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
 
     def refresh(_ticks: DataFrame, batch_id: int) -> None:
-        table.merge(panel(spark), batch_id, how=lambda _current, fresh: fresh)
+        table.replace(panel(spark), batch_id)
 
     return start_foreach_batch(ticks, refresh, checkpoint, UPDATE, {"processingTime": every})
