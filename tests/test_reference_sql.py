@@ -28,6 +28,8 @@ CASES = [
     (spend.account_spend_gauge, spend.ACCOUNT_SPEND_GAUGE_SQL),
     (spend.spend_dashboard_job, spend.SPEND_DASHBOARD_JOB_SQL),
     (spend.spend_gauge_from_transactions, spend.SPEND_GAUGE_FROM_TRANSACTIONS_SQL),
+    (spend.spend_gauge_history, spend.SPEND_GAUGE_HISTORY_SQL),
+    (spend.spend_report_audit_job, spend.SPEND_REPORT_AUDIT_SQL),
     (spend.transactions_publish_csv, spend.TRANSACTIONS_PUBLISH_CSV_SQL),
     (clicks.clicks_publish_json, clicks.CLICKS_PUBLISH_JSON_SQL),
     (payments.province_udf_sql, payments.PROVINCE_UDF_SQL_SQL),

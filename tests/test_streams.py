@@ -1,7 +1,7 @@
-import glob
 """Streaming queries equal their batch definitions once the input is consumed."""
 
 import datetime as dt
+import glob
 
 import pytest
 
@@ -343,3 +343,27 @@ def test_topic_scan_with_a_per_trigger_limit_keeps_every_record(spark, sf001, tm
     scanned = streams.topic_scan(spark, str(tmp_path), topic="pay_topic", max_files_per_trigger=2)
     assert scanned.count() == stored.count()
     assert scanned.exceptAll(stored).count() == 0 and stored.exceptAll(scanned).count() == 0
+
+
+def test_payment_orders_keep_the_first_record_in_any_split(spark, tmp_path):
+    from tidewater.streaming.payments import run_payment_orders
+    order = '{"createTime":"2026-03-02 09:00:00","orderId":%s,"payAmount":%s,"payPlatform":0,"provinceId":%s}'
+    # Made-up payments: order 7 is sent three times, its first record lands last.
+    sent = [(order % (7, 2.5, 1), 5), (order % (8, 1.0, 0), 6), (order % (7, 3.5, 2), 7), (order % ("null", 1.0, 0), 8),
+            (order % (9, 1.0, 12), 9), ("junk", 10), (order % (7, 1.5, 0), 1)]
+    for value, offset in sent:
+        (spark.createDataFrame([(None, value.encode(), "pay-json", 0, offset)],
+                               "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT")
+         .withColumn("timestamp", F.timestamp_seconds(F.col("offset"))).coalesce(1)
+         .write.mode("append").parquet(str(tmp_path / "in" / "pay_topic.parquet")))
+    table = run_payment_orders(spark, str(tmp_path / "in"), "pay_topic", str(tmp_path / "orders"),
+                               str(tmp_path / "ck"), str(tmp_path / "bad"), max_files_per_trigger=2)
+    rows = {r.orderId: (r.province, r.payAmount, r.copies) for r in table.read(spark).collect()}
+    assert rows == {7: ("Beijing", 1.5, 3), 8: ("Beijing", 1.0, 1)}
+    reasons = [r.reject_reason for r in spark.read.parquet(str(tmp_path / "bad")).collect()]
+    assert sorted(reasons) == ["bad_province", "no_order", "not_json"]
+
+
+def test_generated_clicks_are_counted_from_their_topic(spark, sf001):
+    rows = streams.click_generate_and_count_job(spark, sf001).collect()
+    assert len(rows) >= 12 and {r["count"] for r in rows} == {1000}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import ingest, publish, reports, serving, windows
@@ -237,3 +237,41 @@ def spend_gauge_from_transactions(spark: SparkSession, folder: str, as_of: dt.da
     report = spend_report_hourly(spark, folder)
     series = serving.account_series(report, as_of or newest_report_hour_end(report))
     return series.select("time", "metric", "value", serving.band(F.col("value")).alias("band"))
+
+
+SPEND_GAUGE_HISTORY_SQL = f"""
+WITH h AS ({SPEND_REPORT_SCAN_SQL}),
+r AS (SELECT log_ts AS time, CAST(account_id AS VARCHAR) AS metric,
+             CAST(sum(amount) OVER (PARTITION BY account_id ORDER BY log_ts) AS BIGINT) AS value FROM h)
+SELECT *, CASE WHEN value >= 80 THEN 'red' ELSE 'green' END AS band FROM r
+"""
+
+
+def spend_gauge_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How each account's gauge moved: its running total and band after every
+    stored hour."""
+    so_far = F.sum("amount").over(Window.partitionBy("account_id").orderBy("log_ts"))
+    series = spend_report_scan(spark, folder).select(
+        F.col("log_ts").alias("time"), F.col("account_id").cast("string").alias("metric"), so_far.alias("value"))
+    return series.withColumn("band", serving.band(F.col("value")))
+
+
+SPEND_REPORT_AUDIT_SQL = f"""
+WITH h AS ({SPEND_REPORT_SCAN_SQL}), t AS ({TRANSACTIONS_HOURLY_FROM_TOPIC_SQL})
+SELECT account_id, log_ts, h.amount AS stored, t.amount AS recomputed,
+       CASE WHEN h.amount IS NULL THEN 'missing' WHEN t.amount IS NULL THEN 'surplus' ELSE 'different' END AS status
+FROM h FULL JOIN t USING (account_id, log_ts) WHERE h.amount IS DISTINCT FROM t.amount
+"""
+
+
+def spend_report_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts and hours where the stored report and the transaction topic
+    disagree: not stored (``missing``), only stored (``surplus``) or with
+    another amount (``different``)."""
+    stored = spend_report_scan(spark, folder).withColumnRenamed("amount", "stored")
+    recomputed = transactions_hourly_from_topic(spark, folder).select(
+        "account_id", "log_ts", F.col("amount").alias("recomputed"))
+    status = (F.when(F.col("stored").isNull(), "missing").when(F.col("recomputed").isNull(), "surplus")
+              .otherwise("different"))
+    return (stored.join(recomputed, ["account_id", "log_ts"], "full")
+            .where(~F.col("stored").eqNullSafe(F.col("recomputed"))).withColumn("status", status))

@@ -15,7 +15,7 @@ from tidewater.functions.times import parse_event_time
 from tidewater.plans import clicks as click_plans
 from tidewater.plans import payments as pay_plans
 from tidewater.plans import spend as spend_plans
-from tidewater.operators import ingest, reports, windows
+from tidewater.operators import generate, ingest, publish, reports, windows
 from tidewater.operators.documents import TOTALS_INDEX
 from tidewater.operators.serving import document_fields
 from tidewater.plans.common import CLICK_TOPIC, PAY_TOPIC, TXN_TOPIC, prepare, table
@@ -226,3 +226,23 @@ def payment_province_totals_job(spark: SparkSession, folder: str) -> DataFrame:
                                        docs=table(spark, folder, "pay_index_docs"),
                                        quarantine=f"{work}/quarantine")
     return document_fields(out.read(spark).where(F.col("_index") == TOTALS_INDEX))
+
+
+def payment_orders_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The order job over the JSON topic; its table of orders afterwards."""
+    prepare(spark)
+    work = scratch_dir(spark, "payment_orders_job")
+    return pay_jobs.run_payment_orders(spark, folder, PAY_TOPIC, f"{work}/orders", f"{work}/checkpoint",
+                                       f"{work}/quarantine").read(spark)
+
+
+def click_generate_and_count_job(spark: SparkSession, folder: str, extra: int = 15_000) -> DataFrame:
+    """Generated clicks, ``extra`` more than the stored topic has records,
+    published as a topic, counted from there in event-time windows and read
+    back from the output topic."""
+    prepare(spark)
+    work = scratch_dir(spark, "click_generate_and_count_job")
+    clicks = generate.generate_clicks(spark, table(spark, folder, CLICK_TOPIC).count() + extra)
+    publish.write_topic(publish.to_envelope(clicks, topic="click-input", offset="id"), f"{work}/{CLICK_TOPIC}.parquet")
+    click_jobs.run_click_event_count(spark, work, CLICK_TOPIC, f"{work}/output-topic", f"{work}/checkpoint")
+    return click_jobs.read_stats_records(spark, f"{work}/output-topic").drop("value")
