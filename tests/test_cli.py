@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tidewater.plans import cli
+from tidewater.streaming.payments import document_table
+from tidewater.streaming.spend import report_table
 from tidewater.streaming.clicks import read_stats_records
 
 
@@ -26,11 +28,11 @@ def test_spend_and_payment_jobs(spark, tmp_path):
     folder = data_dir("sf0.001")
     cli.main(["spend-report", "--input-folder", folder, "--table", str(tmp_path / "report"),
               "--history", folder, "--checkpointing", str(tmp_path / "ck1")])
-    report = spark.read.parquet(str(tmp_path / "report" / "live"))
+    report = report_table(str(tmp_path / "report")).read(spark)
     assert report.count() >= spark.read.parquet(f"{folder}/spend_history.parquet").count()
     cli.main(["payment-totals", "--input-folder", folder, "--index", str(tmp_path / "index"),
               "--documents", folder, "--checkpointing", str(tmp_path / "ck2")])
-    docs = spark.read.parquet(str(tmp_path / "index" / "live"))
+    docs = document_table(str(tmp_path / "index")).read(spark)
     assert docs.where(F.col("_index") == "platform_pay_amount_1").count() >= 7
 
 
