@@ -9,9 +9,14 @@ as large as it can be without repeating a document.
 Without targets, each value gets a share in proportion to its tokens to the
 power ``FLATTEN``, which lifts small ones.  Values with less than ``MIN_SHARE``
 of all tokens are weighed together, so there are fewer than 1 / MIN_SHARE
-values in each dimension, however many sources exist.  A null source or
-language is a value of its own; a null or empty text has no tokens and is
-dropped.  The draw depends only on id and seed: repeated rows stay or go
+values in each dimension, however many sources exist; they are lifted no more
+than the smallest of the others.  The scarcest combinations, with less than
+``MIN_SHARE`` of all tokens between them, are kept whole and do not hold the
+rest of the mix down to their size.  With targets the shares hold exactly, so
+there the scarcest combination sets the size.
+
+A null source or language is a value of its own; a null or empty text has no
+tokens and is dropped.  The draw depends only on id and seed: repeated rows stay or go
 together, and a null id draws like any other.
 """
 
@@ -75,6 +80,26 @@ def rake(tokens: dict[tuple, float], targets: list[dict[str, float]]) -> dict[tu
     return weights
 
 
+def flattened(frequent: dict[str, int], rest: int) -> dict[str, float]:
+    """Shares in proportion to tokens to the power ``FLATTEN``.  ``rest``, the
+    tokens of all rare values, is lifted like the smallest frequent value at
+    most, however few they are."""
+    lifted = {value: n ** FLATTEN for value, n in frequent.items()}
+    if rest:
+        lifted[REST] = rest * max(rest, min(frequent.values(), default=rest)) ** (FLATTEN - 1)
+    return lifted
+
+
+def kept_whole(ratio: dict[tuple, float], tokens: dict[tuple, int], spare: float) -> float:
+    """The ratio from which on a combination is kept whole: the largest, after
+    passing over the scarcest combinations with up to ``spare`` tokens in all."""
+    for cell in sorted(ratio, key=ratio.get, reverse=True):
+        spare -= tokens[cell]
+        if spare < 0 and ratio[cell]:
+            return ratio[cell]
+    return max(ratio.values(), default=0.0) or 1.0
+
+
 def with_probability(documents: DataFrame, counted: DataFrame, targets: Targets | None = None) -> DataFrame:
     """Add to ``documents`` the probability ``_p`` of being kept, from the token
     counts of ``counted`` (both as ``described``).  Only sums per frequent
@@ -88,8 +113,7 @@ def with_probability(documents: DataFrame, counted: DataFrame, targets: Targets
         if wanted is None:
             frequent = {row[name]: row["n"] for row in cells.groupBy(name).agg(F.sum("n").alias("n")).filter(
                 F.col("n") >= total * MIN_SHARE).collect()}
-            rest = total - sum(frequent.values())
-            wanted = {value: n ** FLATTEN for value, n in [*frequent.items(), (REST, rest)] if n}
+            wanted = flattened(frequent, total - sum(frequent.values()))
         shares.append(wanted)
 
     def keys(prefix: str) -> list[Column]:
@@ -98,10 +122,10 @@ def with_probability(documents: DataFrame, counted: DataFrame, targets: Targets
 
     tokens = {tuple(row)[:-1]: row["n"] for row in cells.groupBy(*keys("")).agg(F.sum("n").alias("n")).collect()}
     ratio = {cell: weight / tokens[cell] for cell, weight in rake(tokens, shares).items()}
-    largest = max(ratio.values(), default=0.0) or 1.0
+    whole = kept_whole(ratio, tokens, 0 if targets else total * MIN_SHARE)
     names = [f"_{name}" for name in DIMENSIONS]
     table = documents.sparkSession.createDataFrame(
-        [(*cell, r / largest) for cell, r in ratio.items()], ", ".join(f"{name} string" for name in names) + ", _p double")
+        [(*cell, min(1.0, r / whole)) for cell, r in ratio.items()], ", ".join(f"{name} string" for name in names) + ", _p double")
     return documents.select("*", *keys("_mix.")).join(F.broadcast(table), names).drop(*names)
 
 
