@@ -4,7 +4,8 @@ A word seen in training counts with its log frequency in each language.  An
 unseen word is spelled out: at each of its bytes the longest n-gram known from
 training counts, from ``LONGEST`` bytes down to one.
 
-Learns from up to ``TRAINING_DOCS`` documents.  A null text or one without a
+Learns from up to about ``TRAINING_DOCS`` documents of each language, so a rare
+one is learned however large the corpus is.  A null text or one without a
 letter is ``und`` with score 0; with no training rows every text is.  Repeated
 rows and null ids are scored like any other row.
 """
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import words as W
-from tidewater.llm.training import held_out, sample
+from tidewater.llm.training import held_out, sample_each
 
 TRAINING_DOCS = 2000
 LONGEST = 4
@@ -123,7 +124,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document of the ``documents`` table, learned
     from two thirds of those whose language is known."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    known = sample(docs.filter(~held_out(3, 1) & F.col("lang").isNotNull()), TRAINING_DOCS).select(
-        "text", "lang").filter("text is not null").collect()
+    known = sample_each(docs.filter(~held_out(3, 1) & F.col("lang").isNotNull() & F.col("text").isNotNull()),
+                        "lang", TRAINING_DOCS).select("text", "lang").collect()
     model = train([row["text"] for row in known], [row["lang"] for row in known])
     return predict(docs, model).select("doc_id", held_out(3, 1).alias("held_out"), "lang_pred", "score")

@@ -19,6 +19,13 @@ def sample(rows: DataFrame, bound: int) -> DataFrame:
     return rows if share >= 1 else rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
 
 
+def sample_each(rows: DataFrame, column: str, bound: int) -> DataFrame:
+    """As ``sample``, with about ``bound`` rows of each value of ``column``."""
+    shares = rows.groupBy(column).agg((F.lit(float(bound)) / F.count("*")).alias("_share"))
+    return rows.join(F.broadcast(shares), column).filter(
+        F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.col("_share") * (1 << 30)).drop("_share")
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, keep: Column, bound: int) -> tuple[list, np.ndarray]:
     """The texts and labels of up to about ``bound`` training documents of each
     class.  The sampled labels are few enough to be sent to the texts."""
