@@ -61,6 +61,7 @@ JOB_CASES = [
     (streams.click_stats_publish_json, streams.CLICK_STATS_PUBLISH_JSON_SQL),
     (streams.click_event_count_job, streams.CLICK_COUNTS_EVENT_TIME_SQL),
     (streams.click_counts_processing_time, streams.CLICK_COUNTS_PROCESSING_TIME_SQL),
+    (streams.click_count_clock_guard_job, streams.CLICK_COUNT_CLOCK_GUARD_SQL),
     (streams.spend_report_tumbling, streams.SPEND_REPORT_TUMBLING_SQL),
     (streams.spend_report_hourly_stream, spend.SPEND_REPORT_HOURLY_SQL),
     (streams.spend_report_job, streams.SPEND_REPORT_JOB_SQL),

@@ -317,7 +317,8 @@ def test_bounded_arrival_time_job_does_not_depend_on_the_batches(spark, sf001, t
     results = []
     for limit in (None, 1):
         run_click_event_count(spark, str(tmp_path), "click_topic", str(tmp_path / f"out{limit}"),
-                              str(tmp_path / f"ck{limit}"), event_time=False, max_files_per_trigger=limit)
+                              str(tmp_path / f"ck{limit}"), event_time=False, max_files_per_trigger=limit,
+                              finished=True)
         results.append(read_stats_records(spark, str(tmp_path / f"out{limit}")).select("windowStart", "page", "count"))
     assert_same_rows(results[0].toPandas(), results[1].toPandas())
     got = results[1].groupBy("page").agg(F.sum("count").alias("count"))
@@ -367,3 +368,73 @@ def test_payment_orders_keep_the_first_record_in_any_split(spark, tmp_path):
 def test_generated_clicks_are_counted_from_their_topic(spark, sf001):
     rows = streams.click_generate_and_count_job(spark, sf001).collect()
     assert len(rows) >= 12 and {r["count"] for r in rows} == {1000}
+
+
+def click_records(spark, rows):
+    """Made-up click records ``(partition, offset, append second, event second, page)``."""
+    table = spark.createDataFrame([(partition, offset, float(a), float(e), page) for partition, offset, a, e, page in rows],
+                                  "partition INT, offset BIGINT, a DOUBLE, e DOUBLE, page STRING")
+    return table.select(
+        F.lit(None).cast("binary").alias("key"),
+        F.encode(F.format_string('{"timestamp":"%s","page":"%s"}',
+                                 F.date_format(F.timestamp_millis(F.round(F.col("e") * 1000).cast("long")), "dd-MM-yyyy HH:mm:ss:SSS"),
+                                 F.col("page")), "UTF-8").alias("value"),
+        F.lit("clicks").alias("topic"), "partition", "offset",
+        F.timestamp_millis(F.round(F.col("a") * 1000).cast("long")).alias("timestamp"))
+
+
+def counted(spark, out):
+    from tidewater.streaming.clicks import read_stats_records
+    return sorted((int(r.windowStart.replace(tzinfo=dt.timezone.utc).timestamp()), r.page, r["count"])
+                  for r in read_stats_records(spark, str(out)).collect())
+
+
+@pytest.mark.parametrize("limit", [None, 1])
+def test_arrival_time_job_loses_nothing_over_several_runs(spark, tmp_path, limit):
+    from tidewater.streaming.clicks import run_click_event_count
+    # The second partition lags, and the topic grows within a window.
+    parts = [[(0, 0, 3, 3, "a"), (0, 1, 14, 3, "a"), (0, 2, 47, 3, "b"), (1, 0, 4, 3, "a")],
+             [(1, 1, 5, 5, "a"), (1, 2, 46, 5, "b"), (0, 3, 48, 5, "b")], [], [(0, 4, 50, 5, "b"), (1, 3, 76, 5, "c")]]
+
+    def run(folder, **more):
+        run_click_event_count(spark, str(tmp_path / folder), "clicks", str(tmp_path / f"{folder}-out"), str(tmp_path / f"{folder}-ck"),
+                              event_time=False, max_files_per_trigger=limit, **more)
+        return counted(spark, tmp_path / f"{folder}-out")
+
+    seen = []
+    for number, part in enumerate(parts):
+        if part:
+            click_records(spark, part).coalesce(1).write.mode("append").parquet(str(tmp_path / "grown" / "clicks.parquet"))
+        seen.append(run("grown", finished=number == len(parts) - 1))
+    click_records(spark, sum(parts, [])).write.parquet(str(tmp_path / "whole" / "clicks.parquet"))
+    assert seen[0] == [] and seen[1] == seen[2] == [(0, "a", 4)]
+    assert seen[3] == run("whole", finished=True) == [(0, "a", 4), (45, "b", 4), (75, "c", 1)]
+
+
+def test_clock_guard_at_its_limits_and_in_any_split(spark, tmp_path):
+    from tidewater.streaming.clicks import run_click_event_count
+    minute, hour = 60, 3600
+    rows = [(7200, 7200 + minute, "edge ahead"), (7200, 7200 + minute + 0.001, "ahead"), (7200, 7200 - hour, "edge behind"),
+            (7200, 7200 - hour - 0.001, "behind"), (7300, 7299, "p"), (7301, 3702, "late"), (7302, 7302 + 365 * 86400, "year"),
+            (10890, 7298, "late"), (10949, 10949, "p"), (10950, 7350, "p"), (11000, 11021, "q"), (14700, 14699.9, "z")]
+    records = [(0, offset, *row) for offset, row in enumerate(rows)]
+    results = []
+    for files in (1, 4, 12):
+        folder = tmp_path / f"in{files}"
+        for k in range(0, 12, 12 // files):
+            click_records(spark, records[k:k + 12 // files]).coalesce(1).write.mode("append").parquet(str(folder / "clicks.parquet"))
+        run_click_event_count(spark, str(folder), "clicks", str(folder / "out"), str(folder / "ck"), str(folder / "bad"),
+                              guard=("1 minute", "1 hour"), max_files_per_trigger=1)
+        results.append(counted(spark, folder / "out"))
+    # The newest good time is 14699.9, so windows that end by 11039.9 are closed.
+    assert results[0] == results[1] == results[2] == [
+        (3600, "edge behind", 1), (3690, "late", 1), (7260, "edge ahead", 1), (7290, "late", 1), (7290, "p", 1), (7350, "p", 1),
+        (10935, "p", 1), (11010, "q", 1)]
+    bad = spark.read.parquet(str(tmp_path / "in4" / "bad")).collect()
+    assert sorted((r.offset, r.reject_reason) for r in bad) == [(1, "ahead"), (3, "behind"), (6, "ahead")]
+
+
+def test_json_is_parsed_once_for_each_record(spark, sf001):
+    for query in (clicks.click_count_per_page, payments.province_pay_total):
+        plan = query(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json(") == 1

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.provinces import valid_province_id
-from tidewater.functions.times import parse_click_time, parse_event_time
+from tidewater.functions.times import duration_micros, parse_click_time, parse_event_time
 from tidewater.schemas import CLICK_JSON, PAYMENT_JSON
 
 _CLOSED = "_closed"
@@ -26,6 +26,8 @@ BAD_PROVINCE = "bad_province"
 FIELD_COUNT = "field_count"
 EMPTY_FIELD = "empty_field"
 BAD_VALUE = "bad_value"
+AHEAD = "ahead"
+BEHIND = "behind"
 
 
 def _json(text: Column, schema: T.StructType) -> Column:
@@ -39,6 +41,13 @@ def _json(text: Column, schema: T.StructType) -> Column:
                        {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
 
 
+def _with_json(topic: DataFrame, schema: T.StructType) -> DataFrame:
+    """The records with their value parsed into ``_j``, once for each record:
+    Spark copies a plain column into every filter on it, but not one that comes
+    out of ``explode``."""
+    return topic.select(*_ENVELOPE, F.explode(F.array(_json(F.col("value").cast("string"), schema))).alias("_j"))
+
+
 def _not_object(parsed: Column) -> Column:
     """True unless the text given to ``_json`` is one JSON object."""
     return parsed["value"].isNull() | parsed[_CLOSED].isNull()
@@ -66,9 +75,7 @@ def parse_clicks(topic: DataFrame, twelve_hour: bool = False) -> DataFrame:
     producer's hour field without AM/PM); missing or unreadable gives null.
     The page is kept exactly as sent: no trimming, no case folding.
     """
-    text = F.col("value").cast("string")
-    parsed = topic.select(*_ENVELOPE, _json(text, CLICK_JSON).alias("_j"))
-    return parsed.select(
+    return _with_json(topic, CLICK_JSON).select(
         *_ENVELOPE,
         F.when(_not_object(F.col("_j")), F.lit(NOT_JSON)).alias("reject_reason"),
         parse_click_time(F.col("_j.value.timestamp"), twelve_hour).alias("event_time"),
@@ -76,6 +83,18 @@ def parse_clicks(topic: DataFrame, twelve_hour: bool = False) -> DataFrame:
     )
 
 
+def guard_clock(parsed: DataFrame, ahead: str = "1 minute", behind: str = "1 hour") -> DataFrame:
+    """Reject clicks whose own time cannot be right.
+
+    A click is sent soon after it happens, so the append time bounds its event
+    time: more than ``ahead`` after it or more than ``behind`` before it, the
+    click is rejected with that reason.  Exactly at a limit it is good.
+    """
+    late = F.unix_micros("timestamp") - F.unix_micros("event_time")
+    return parsed.withColumn("reject_reason", F.coalesce(
+        "reject_reason", F.when(late < -duration_micros(ahead), F.lit(AHEAD)).when(late > duration_micros(behind), F.lit(BEHIND))))
+
+
 def clicks(parsed: DataFrame) -> DataFrame:
     """Typed clicks ``partition, offset, timestamp, page`` from ``parse_clicks``."""
     return accepted(parsed.withColumnRenamed("timestamp", "arrival_time")
@@ -157,10 +176,8 @@ def parse_payments(topic: DataFrame) -> DataFrame:
     """Payment JSON into ``createTime`` (text), ``orderId``, ``payAmount``,
     ``payPlatform``, ``provinceId``.  Reasons: ``not_json``, then
     ``bad_province`` for an id that is null or outside 0 to 6."""
-    text = F.col("value").cast("string")
-    parsed = topic.select(*_ENVELOPE, _json(text, PAYMENT_JSON).alias("_j"))
     not_json = _not_object(F.col("_j"))
-    return parsed.select(
+    return _with_json(topic, PAYMENT_JSON).select(
         *_ENVELOPE,
         F.when(not_json, F.lit(NOT_JSON))
          .when(~valid_province_id(F.col("_j.value.provinceId")), F.lit(BAD_PROVINCE)).alias("reject_reason"),

@@ -41,6 +41,10 @@ def _parser() -> argparse.ArgumentParser:
     c.add_argument("--output", required=True)
     c.add_argument("--quarantine")
     c.add_argument("--event-time", action="store_true")
+    c.add_argument("--finished", action="store_true",
+                   help="the topic gets no more records: emit its last windows of arrival time too")
+    c.add_argument("--guard", nargs=2, metavar=("AHEAD", "BEHIND"),
+                   help='set aside clicks dated outside these bounds of their append time, e.g. "1 minute" "1 hour"')
     c.add_argument("--checkpointing", metavar="DIR")
     c.add_argument("--continuous", action="store_true")
     s = sub.add_parser("spend-report")
@@ -108,8 +112,8 @@ def main(argv: list[str] | None = None) -> None:
         trigger = {"processingTime": "1 second"} if args.continuous else None
         clicks.run_click_event_count(spark, args.input_folder, args.input_topic, args.output, checkpoint,
                                      quarantine=args.quarantine, event_time=args.event_time, trigger=trigger,
-                                     timeout_s=None,
-                                     kafka_servers=args.kafka_servers)
+                                     timeout_s=None, kafka_servers=args.kafka_servers,
+                                     finished=args.finished, guard=args.guard)
     elif args.job == "spend-report":
         history = spark.read.parquet(f"{args.history.rstrip('/')}/spend_history.parquet") if args.history else None
         spend.run_spend_report(spark, args.input_folder, args.input_topic, args.table, args.checkpointing,

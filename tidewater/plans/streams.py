@@ -41,6 +41,22 @@ m AS (SELECT max("timestamp") AS mx FROM v WHERE "timestamp" IS NOT NULL AND pag
 SELECT s.* FROM s, m WHERE s."windowEnd" <= m.mx - INTERVAL 200 MILLISECOND
 """
 
+# Clicks dated at most a minute after and an hour before their append time, in
+# windows that no later one can fall into.
+CLICK_COUNT_CLOCK_GUARD_SQL = f"""
+WITH c AS (
+  SELECT v."timestamp" AS t, v.page FROM ({click_plans.CLICKS_SQL}) v JOIN click_topic k USING ("partition", "offset")
+  WHERE v.page IS NOT NULL AND v."timestamp" BETWEEN timezone('UTC', k."timestamp") - INTERVAL 1 HOUR
+                                                 AND timezone('UTC', k."timestamp") + INTERVAL 1 MINUTE
+), w AS (
+  SELECT make_timestamp(CAST(floor(epoch_us(t) / 15000000) AS BIGINT) * 15000000) AS "windowStart", page,
+         CAST(count(*) AS BIGINT) AS "count"
+  FROM c GROUP BY 1, 2
+)
+SELECT "windowStart", "windowStart" + INTERVAL 15 SECOND AS "windowEnd", page, "count" FROM w
+WHERE "windowStart" + INTERVAL 15 SECOND <= (SELECT max(t) FROM c) - INTERVAL 61 MINUTE
+"""
+
 # The closed windows as JSON records of the output topic.
 CLICK_STATS_PUBLISH_JSON_SQL = f"""
 WITH s AS ({CLICK_COUNTS_EVENT_TIME_SQL})
@@ -125,7 +141,7 @@ def _click_job(spark: SparkSession, folder: str, event_time: bool) -> tuple[str,
     prepare(spark)
     work = scratch_dir(spark, "click_event_count_job")
     click_jobs.run_click_event_count(spark, folder, CLICK_TOPIC, f"{work}/output-topic", f"{work}/checkpoint",
-                                     quarantine=f"{work}/quarantine", event_time=event_time)
+                                     quarantine=f"{work}/quarantine", event_time=event_time, finished=True)
     return work, click_jobs.read_stats_records(spark, f"{work}/output-topic")
 
 
@@ -135,6 +151,17 @@ def click_event_count_job(spark: SparkSession, folder: str) -> DataFrame:
     return stats.select("windowStart", "windowEnd", "page", "count")
 
 
+def click_count_clock_guard_job(spark: SparkSession, folder: str, ahead: str = "1 minute",
+                                behind: str = "1 hour") -> DataFrame:
+    """The event-time click job with every late click counted, and clicks dated
+    more than ``ahead`` after or ``behind`` before their append time set aside."""
+    prepare(spark)
+    work = scratch_dir(spark, "click_count_clock_guard_job")
+    click_jobs.run_click_event_count(spark, folder, CLICK_TOPIC, f"{work}/output-topic", f"{work}/checkpoint",
+                                     quarantine=f"{work}/quarantine", guard=(ahead, behind))
+    return click_jobs.read_stats_records(spark, f"{work}/output-topic").drop("value")
+
+
 def click_stats_publish_json(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON records the event-time click job appended to its output topic."""
     _, stats = _click_job(spark, folder, event_time=True)
