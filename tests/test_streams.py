@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tests.compare import assert_same_rows
+from tests.made_up import click_records, counted
 from tidewater.operators import ingest, reports
 from tidewater.plans import clicks, payments, spend, streams
 from tidewater.plans.common import parsed_clicks, parsed_payments
@@ -370,25 +371,6 @@ def test_generated_clicks_are_counted_from_their_topic(spark, sf001):
     assert len(rows) >= 12 and {r["count"] for r in rows} == {1000}
 
 
-def click_records(spark, rows):
-    """Made-up click records ``(partition, offset, append second, event second, page)``."""
-    table = spark.createDataFrame([(partition, offset, float(a), float(e), page) for partition, offset, a, e, page in rows],
-                                  "partition INT, offset BIGINT, a DOUBLE, e DOUBLE, page STRING")
-    return table.select(
-        F.lit(None).cast("binary").alias("key"),
-        F.encode(F.format_string('{"timestamp":"%s","page":"%s"}',
-                                 F.date_format(F.timestamp_millis(F.round(F.col("e") * 1000).cast("long")), "dd-MM-yyyy HH:mm:ss:SSS"),
-                                 F.col("page")), "UTF-8").alias("value"),
-        F.lit("clicks").alias("topic"), "partition", "offset",
-        F.timestamp_millis(F.round(F.col("a") * 1000).cast("long")).alias("timestamp"))
-
-
-def counted(spark, out):
-    from tidewater.streaming.clicks import read_stats_records
-    return sorted((int(r.windowStart.replace(tzinfo=dt.timezone.utc).timestamp()), r.page, r["count"])
-                  for r in read_stats_records(spark, str(out)).collect())
-
-
 @pytest.mark.parametrize("limit", [None, 1])
 def test_arrival_time_job_loses_nothing_over_several_runs(spark, tmp_path, limit):
     from tidewater.streaming.clicks import run_click_event_count

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.schemas import ENVELOPE
+from tidewater.sources.positions import from_positions
 from tidewater.sources.tables import read_table, read_table_stream
 from tidewater import fs
 
@@ -51,10 +52,11 @@ def read_topic_stream(spark: SparkSession, folder: str, name: str, *,
                       max_bytes_per_trigger: int | None = None) -> DataFrame:
     """A stored topic as an unbounded table of envelopes.
 
-    ``starting`` is ``earliest`` (every stored record, then new ones) or
+    ``starting`` is ``earliest`` (every stored record, then new ones),
     ``latest`` (only records appended after the job first started, judged by
     the append time in ``timestamp``; give the job's ``checkpoint`` so a
-    restart keeps that position).  The per-trigger limits bound each
+    restart keeps that position) or a text of positions as Kafka's source takes
+    it (see ``positions.starting_offsets``).  The per-trigger limits bound each
     micro-batch; they change batch boundaries, never the records read.
     """
     df = read_table_stream(spark, folder, name,
@@ -64,6 +66,8 @@ def read_topic_stream(spark: SparkSession, folder: str, name: str, *,
     if starting == "latest":
         since = start_instant(spark, checkpoint)
         df = df.where(F.col("timestamp") > F.timestamp_micros(F.lit(since)))
+    elif starting.startswith("{"):
+        df = from_positions(df, starting)
     elif starting != "earliest":
         raise ValueError(f"unknown start position {starting!r}")
     return df
