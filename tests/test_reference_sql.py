@@ -52,6 +52,8 @@ CASES = [
     (rejects.ingest_rejects_summary, rejects.INGEST_REJECTS_SUMMARY_SQL),
     (quality.txn_key_check, quality.TXN_KEY_CHECK_SQL),
     (quality.topic_resent_values, quality.TOPIC_RESENT_VALUES_SQL),
+    (spend.spend_burst_job, spend.SPEND_BURST_SQL),
+    (streams.payment_daily_index_job, streams.PAYMENT_DAILY_INDEX_SQL),
 ]
 
 # Streams and jobs, run to the end of their input.

@@ -29,19 +29,19 @@ SELECT "partition", "offset",
 FROM obj
 """
 
-_PROVINCE_SQL = ("list_extract(['Beijing', 'Shanghai', 'Hangzhou', 'Shenzhen', 'Jiangxi', 'Chongqing', 'Xizang'], "
+PROVINCE_NAME_SQL = ("list_extract(['Beijing', 'Shanghai', 'Hangzhou', 'Shenzhen', 'Jiangxi', 'Chongqing', 'Xizang'], "
                  "\"provinceId\" + 1)")
 
 PAYMENTS_WITH_PROVINCE_SQL = f"""
 WITH p AS ({PAYMENTS_SQL})
-SELECT "partition", "offset", {_PROVINCE_SQL} AS province, "payAmount"
+SELECT "partition", "offset", {PROVINCE_NAME_SQL} AS province, "payAmount"
 FROM p WHERE "provinceId" BETWEEN 0 AND 6
 """
 
 # Every payment with the looked-up name; null for a null or unknown id.
 PROVINCE_UDF_SQL_SQL = f"""
 WITH p AS ({PAYMENTS_SQL})
-SELECT "partition", "offset", CASE WHEN "provinceId" BETWEEN 0 AND 6 THEN {_PROVINCE_SQL} END AS province, "payAmount"
+SELECT "partition", "offset", CASE WHEN "provinceId" BETWEEN 0 AND 6 THEN {PROVINCE_NAME_SQL} END AS province, "payAmount"
 FROM p
 """
 

@@ -17,7 +17,7 @@ from tidewater.plans import payments as pay_plans
 from tidewater.plans import spend as spend_plans
 from tidewater.operators import generate, ingest, publish, reports, windows
 from tidewater.operators.documents import TOTALS_INDEX
-from tidewater.operators.serving import document_fields
+from tidewater.operators.serving import document_fields, index_scan
 from tidewater.plans.common import CLICK_TOPIC, PAY_TOPIC, TXN_TOPIC, prepare, table
 from tidewater.session import scratch_dir
 from tidewater.sources import read_table_stream, read_topic_stream
@@ -57,6 +57,19 @@ SELECT "windowStart", "windowStart" + INTERVAL 15 SECOND AS "windowEnd", page, "
 WHERE "windowStart" + INTERVAL 15 SECOND <= (SELECT max(t) FROM c) - INTERVAL 61 MINUTE
 """
 
+# Every order once, as it was appended first, summed per province and day of creation.
+PAYMENT_DAILY_INDEX_SQL = f"""
+WITH p AS (
+  SELECT q.*, c.create_ts, row_number() OVER (PARTITION BY "orderId" ORDER BY t."timestamp", "partition", "offset") AS place
+  FROM ({pay_plans.PAYMENTS_SQL}) q JOIN pay_topic t USING ("partition", "offset")
+  JOIN ({pay_plans.PAYMENT_CREATE_TIME_PARSE_SQL}) c USING ("partition", "offset")
+  WHERE "orderId" IS NOT NULL AND "provinceId" BETWEEN 0 AND 6
+)
+SELECT 'platform_pay_amount_' || strftime(create_ts, '%Y-%m-%d') AS _index, province AS _id, province, sum("payAmount") AS pay_amount
+FROM (SELECT *, {pay_plans.PROVINCE_NAME_SQL} AS province FROM p)
+WHERE place = 1 AND create_ts IS NOT NULL GROUP BY ALL
+"""
+
 # The closed windows as JSON records of the output topic.
 CLICK_STATS_PUBLISH_JSON_SQL = f"""
 WITH s AS ({CLICK_COUNTS_EVENT_TIME_SQL})
@@ -263,6 +276,16 @@ def payment_orders_job(spark: SparkSession, folder: str) -> DataFrame:
                                        f"{work}/quarantine").read(spark)
 
 
+def payment_daily_index_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Province totals in one index per day, each order counted once; the
+    documents of all days afterwards."""
+    prepare(spark)
+    work = scratch_dir(spark, "payment_daily_index_job")
+    index = pay_jobs.run_daily_index(spark, folder, PAY_TOPIC, f"{work}/index", f"{work}/orders", f"{work}/checkpoint",
+                                     f"{work}/quarantine")
+    return index_scan(pay_jobs.read_daily_index(spark, index))
+
+
 def click_generate_and_count_job(spark: SparkSession, folder: str, extra: int = 15_000) -> DataFrame:
     """Generated clicks, ``extra`` more than the stored topic has records,
     published as a topic, counted from there in event-time windows and read
