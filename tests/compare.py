@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pandas as pd
@@ -17,8 +18,9 @@ def _norm(v):
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None and hasattr(v, "astimezone"):
-        import datetime as dt
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if type(v) is dt.date:
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if hasattr(v, "item"):

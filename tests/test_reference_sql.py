@@ -54,6 +54,8 @@ CASES = [
     (quality.topic_resent_values, quality.TOPIC_RESENT_VALUES_SQL),
     (spend.spend_burst_job, spend.SPEND_BURST_SQL),
     (streams.payment_daily_index_job, streams.PAYMENT_DAILY_INDEX_SQL),
+    (streams.spend_report_backfill_job, streams.SPEND_REPORT_BACKFILL_SQL),
+    (streams.topic_archive_job, streams.TOPIC_ARCHIVE_SQL),
 ]
 
 # Streams and jobs, run to the end of their input.

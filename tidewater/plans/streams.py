@@ -8,6 +8,8 @@ returns what its sink holds as a bounded DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +20,10 @@ from tidewater.plans import spend as spend_plans
 from tidewater.operators import generate, ingest, publish, reports, windows
 from tidewater.operators.documents import TOTALS_INDEX
 from tidewater.operators.serving import document_fields, index_scan
-from tidewater.plans.common import CLICK_TOPIC, PAY_TOPIC, TXN_TOPIC, prepare, table
+from tidewater.plans.common import CLICK_TOPIC, PAY_TOPIC, TXN_TOPIC, parsed_transactions, prepare, table
 from tidewater.session import scratch_dir
 from tidewater.sources import read_table_stream, read_topic_stream
+from tidewater.streaming import archive
 from tidewater.streaming import clicks as click_jobs
 from tidewater.streaming import payments as pay_jobs
 from tidewater.streaming import spend as spend_jobs
@@ -121,6 +124,22 @@ UNION ALL
 SELECT h.* FROM h WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.account_id = h.account_id AND b.log_ts = h.log_ts)
 """
 
+# The stored report with the days from 10 to 16 February 2026 taken from the topic.
+SPEND_REPORT_BACKFILL_SQL = f"""
+WITH b AS (SELECT account_id, log_ts, amount FROM ({spend_plans.TRANSACTIONS_HOURLY_FROM_TOPIC_SQL}) x),
+h AS ({spend_plans.SPEND_REPORT_SCAN_SQL})
+SELECT * FROM b WHERE log_ts >= TIMESTAMP '2026-02-10' AND log_ts < TIMESTAMP '2026-02-17'
+UNION ALL
+SELECT * FROM h WHERE NOT (log_ts >= TIMESTAMP '2026-02-10' AND log_ts < TIMESTAMP '2026-02-17')
+"""
+
+TOPIC_ARCHIVE_SQL = """
+WITH r AS (SELECT * FROM click_topic UNION ALL SELECT * FROM txn_topic UNION ALL SELECT * FROM pay_topic)
+SELECT topic, "partition", CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*)::BIGINT AS records,
+       min("offset") AS first_offset, max("offset") AS last_offset, sum(octet_length(value))::BIGINT AS value_bytes
+FROM r GROUP BY 1, 2, 3
+"""
+
 PLATFORM_COUNTS_PER_MINUTE_SQL = f"""
 WITH w AS ({pay_plans.PLATFORM_COUNTS_PER_MINUTE_BATCH_SQL}),
 p AS ({pay_plans.PAYMENT_CREATE_TIME_PARSE_SQL}), q AS ({pay_plans.PAYMENTS_SQL}),
@@ -232,6 +251,26 @@ def spend_report_tumbling_job(spark: SparkSession, folder: str) -> DataFrame:
     return out.read(spark)
 
 
+def spend_report_backfill_job(spark: SparkSession, folder: str, first: dt.date = dt.date(2026, 2, 10),
+                              last: dt.date = dt.date(2026, 2, 16)) -> DataFrame:
+    """The stored report after the days ``first`` to ``last`` were made anew
+    from the transaction topic."""
+    prepare(spark)
+    work = scratch_dir(spark, "spend_report_backfill_job")
+    report = spend_jobs.report_table(f"{work}/report")
+    report.seed(spark, table(spark, folder, "spend_history"))
+    spend_jobs.backfill_report(report, parsed_transactions(spark, folder), first, last, f"{work}/quarantine")
+    return spend_jobs.stored_report(spark, report)
+
+
+def topic_archive_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest of an archive of all three topics, taken from the archive."""
+    prepare(spark)
+    work = scratch_dir(spark, "topic_archive_job")
+    archive.run_archive(spark, folder, [CLICK_TOPIC, TXN_TOPIC, PAY_TOPIC], f"{work}/archive", f"{work}/checkpoint")
+    return archive.manifest(archive.read_archive(spark, f"{work}/archive"))
+
+
 def platform_counts_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     """Payments per platform in one-minute windows of createTime, 5 s watermark."""
     prepare(spark)

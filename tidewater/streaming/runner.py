@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +23,16 @@ def _writer(df: DataFrame, checkpoint: str, mode: str, trigger: dict | None, nam
 
 
 def start_to_files(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
-                   trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+                   trigger: dict | None = None, name: str | None = None, partition_by: Sequence[str] = (),
+                   max_records_per_file: int | None = None) -> StreamingQuery:
     """Append a stream to a file sink.  The sink's own log makes a replayed
     batch idempotent, so delivery into the folder is exactly once."""
-    return _writer(df, checkpoint, APPEND, trigger, name).format(fmt).option("path", path).start()
+    writer = _writer(df, checkpoint, APPEND, trigger, name).format(fmt).option("path", path)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", max_records_per_file)
+    return writer.start()
 
 
 def start_to_kafka(df: DataFrame, servers: str, topic: str, checkpoint: str,
