@@ -167,7 +167,9 @@ def with_verdict(measured: DataFrame, measures: str = "measures") -> DataFrame:
 def judge(docs: DataFrame) -> DataFrame:
     """Measures, probability of being good and verdict of every document."""
     measured = materialize(docs.select("doc_id", text_measures("text").alias("measures")), "text-measures")
-    return with_verdict(measured).select("doc_id", "measures.*", "p_good", "base_failed", "kept")
+    found = with_verdict(measured).select("doc_id", "measures.*", "p_good", "base_failed", "kept")
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return found.select(*first, *(name for name in found.columns if name not in first))
 
 
 def keep_good(docs: DataFrame) -> DataFrame:

@@ -170,7 +170,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     fingerprint in hexadecimal, and the smallest id that links reach."""
     rows = materialize(fingerprints(docs), "fingerprints")
     found = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "different-fingerprints")
-    linked = components(close_pairs(found)).withColumnRenamed("id", "fingerprint")
+    linked = components(materialize(close_pairs(found), "links")).withColumnRenamed("id", "fingerprint")
     found = found.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     smallest = found.groupBy("component").agg(F.min("first").alias("component_id"))
     classes = found.join(smallest, "component").select("fingerprint", "component_id")

@@ -35,6 +35,7 @@ from tidewater.session import materialize
 LENGTH = 100
 GRAM = 24
 SPREAD = LENGTH - GRAM + 1  # grams in a string
+PART_BYTES = 1 << 26  # text for each task of a shuffle
 BATCH_BYTES = 1 << 20  # fragments sorted at once; those of one minimum stay together
 
 
@@ -55,7 +56,7 @@ def minima(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def _deal(buckets: int):
     """Deal the minima of all rows over ``buckets``, to find those that occur
     twice.  One that occurs twice in a batch is known at once and sent only
-    once (with id -1), so a common one does not pile up."""
+    once (not ``open``), so a common one does not pile up."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, found, owners = batch.column(0).to_numpy(zero_copy_only=False), [], []
@@ -76,21 +77,23 @@ def _deal(buckets: int):
             found, owners = found[order], owners[order]
             new = np.append(True, found[1:] != found[:-1])
             once = new & np.append(new[1:], True)
-            yield from _packed(found[~once], owners[~once], buckets, known=True)
-            yield from _packed(found[new], np.where(once, owners, -1)[new], buckets, known=False)
+            yield from _packed(found[~once], owners[~once], once[~once], buckets, known=True)
+            yield from _packed(found[new], owners[new], once[new], buckets, known=False)
     return run
 
 
-def _packed(found: np.ndarray, owners: np.ndarray, buckets: int, known: bool) -> Iterator[pa.RecordBatch]:
+def _packed(found: np.ndarray, owners: np.ndarray, open_: np.ndarray, buckets: int,
+            known: bool) -> Iterator[pa.RecordBatch]:
     key = ((owners.astype(np.uint64) if known else found >> np.uint64(3)) % np.uint64(buckets)).astype(np.int32)
     order = np.argsort(key, kind="stable")
-    found, owners, key = found[order], owners[order], key[order]
+    found, owners, open_, key = found[order], owners[order], open_[order], key[order]
     cuts = np.flatnonzero(np.diff(key)) + 1
     if len(key):
         yield pa.RecordBatch.from_pydict({
             "bucket": key[np.append(0, cuts)], "known": np.full(len(cuts) + 1, known),
             "found": [part.tobytes() for part in np.split(found, cuts)],
-            "owners": [part.astype(np.int64).tobytes() for part in np.split(owners, cuts)]})
+            "owners": [part.astype(np.int64).tobytes() for part in np.split(owners, cuts)],
+            "open": [part.tobytes() for part in np.split(open_, cuts)]})
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +107,8 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             order = np.argsort(found)
             found, owners = found[order], owners[order]
             same = found[1:] == found[:-1]
-            again = (np.append(same, False) | np.insert(same, 0, False))[:len(found)] & (owners >= 0)
+            open_ = np.frombuffer(b"".join(row["open"] for row in chosen), bool)[order]
+            again = (np.append(same, False) | np.insert(same, 0, False))[:len(found)] & open_
             found, owners = found[again], owners[again]
         if len(found):
             yield pa.RecordBatch.from_pydict({"doc_id": owners, "least": found.view(np.int64)})
@@ -267,8 +271,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """``(doc_id, spans)``: sorted ``start, end`` byte offsets to remove from
     each document that repeats earlier text; they may overlap."""
     texts = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    repeated = (texts.mapInArrow(_deal(buckets), "bucket int, known boolean, found binary, owners binary")
+    # A task holds its part, so there are more of them for more text.
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES)
+    repeated = (texts.mapInArrow(_deal(buckets), "bucket int, known boolean, found binary, owners binary, open binary")
                 .repartitionById(buckets, F.col("bucket"))
                 .mapInArrow(_repeated, "doc_id long, least long")
                 .groupBy("doc_id").agg(F.collect_set("least").alias("repeated")))
@@ -310,8 +316,10 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _with_spans(docs: DataFrame) -> DataFrame:
-    spans = materialize(repeated_spans(docs), "repeated-spans").withColumnRenamed("doc_id", "_id")
-    return docs.join(spans, docs["doc_id"] == spans["_id"], "left").drop("_id")
+    """Each row of ``docs`` as ``row``, with its ``spans``."""
+    spans = materialize(repeated_spans(docs), "repeated-spans")
+    rows = docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row"))
+    return rows.join(spans, rows["row"]["doc_id"] == spans["doc_id"], "left").select("row", "spans")
 
 
 @F.arrow_udf(T.StringType())
@@ -324,16 +332,16 @@ def kept_text(text: pa.Array, spans: pa.Array) -> pa.Array:
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with the repeated parts of their texts taken out.  A document
     that was nothing but a repeat goes; other columns stay as they are."""
-    found = _with_spans(docs)
-    left = F.when(F.col("spans").isNull(), F.col("text")).otherwise(kept_text("text", "spans"))
-    return (found.withColumn("text", left)
-            .filter(F.col("spans").isNull() | (F.length(F.trim("text")) > 0)).drop("spans"))
+    text = F.col("row.text")
+    left = F.when(F.col("spans").isNull(), text).otherwise(kept_text(text, "spans"))
+    return (_with_spans(docs).withColumn("row", F.col("row").withField("text", left))
+            .filter(F.col("spans").isNull() | (F.length(F.trim("row.text")) > 0)).select("row.*"))
 
 
 def removed_bytes(docs: DataFrame) -> DataFrame:
     """Per document: its bytes, how many were removed in how many runs, and
     the SHA-256 of the rest."""
-    return _with_spans(docs).select("doc_id", "text", "spans").mapInArrow(
+    return _with_spans(docs.select("doc_id", "text")).select("row.doc_id", "row.text", "spans").mapInArrow(
         _digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
