@@ -1,49 +1,41 @@
 """Documents that hold passages of a benchmark, word substitutions included.
 
 Fixed masks lie over every run of words and leave out some positions, so a
-seed still matches where words at those positions were replaced.  Seeds that a
-document shares with a benchmark item say how the two may line up; the words
-around are then compared one by one.  A leak is a stretch of at least
-``MIN_STRETCH`` words (all words of a shorter item) of which at least
-``MIN_AGREEING`` percent agree.
-
-Words are runs of letters and digits with A-Z lower-cased.  Items of fewer
-than ``MIN_ITEM`` words are too short to tell a leak from chance and are
-passed over, as are null and empty texts.  Repeated rows and null ids are
-treated like any other row.
+seed still matches where words at those positions were replaced.  The seeds of
+documents and of benchmark items are joined by their hash.  Each one shared
+says how a document and an item may line up, and the words around are then
+compared one by one.  A leak is a stretch of at least ``MIN_STRETCH`` words (all
+words of a shorter item) of which at least ``MIN_AGREEING`` percent agree.
+
+A filter of fixed size holds which seeds the benchmark has.  Documents without
+any of them, nearly all, go no further; of the others only the hashes of their
+words do.
+
+Words are runs of letters and digits with A-Z lower-cased.  Items of fewer than
+``MIN_ITEM`` words are found word for word.  Null and empty texts, and items
+without words, hold nothing.  Repeated rows and null ids are treated like any
+other row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidewater.llm import words as W
+from tidewater.session import materialize
 
 MIN_STRETCH = 13
 MIN_AGREEING = 80
 MIN_ITEM = 8
 # 1 marks a compared word.  Wherever a fifth of the words of a stretch is
 # replaced, one of these masks still fits between them.
-MASKS = ("111011", "11111")
-BLOCK_BYTES = 32 << 20  # benchmark text held by a task at once
-
-
-class Seeds(NamedTuple):
-    """The seeds of a block of benchmark items."""
-    words: np.ndarray  # of all items, one after the other
-    first: np.ndarray  # first word of each item
-    hashes: np.ndarray  # sorted
-    at: np.ndarray  # the word at which each seed starts
-    known: np.ndarray  # by the lowest 20 bits: does any seed end in them
-    ids: list
+MASKS = ("111011", "11111", "11001011")
+FILTER_BITS = 26  # the filter has 2 to this power bits, 8 MB
 
 
 def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
@@ -53,26 +45,7 @@ def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
     for k, used in enumerate(mask):
         if used == "1":
             out = out * np.uint64(W.BASE) + words[k:k + size]
-    return out ^ (out >> np.uint64(32))
-
-
-def index(ids: list, texts: list[str]) -> Seeds:
-    """The seeds of benchmark items; those that cross into the next item are
-    left out."""
-    words, first = W.plain_words(*W.text_bytes(pa.array(texts, pa.string())))
-    item = np.repeat(np.arange(len(texts)), np.diff(first))
-    hashes, at = [], []
-    for mask in MASKS:
-        found = _seeds(words, mask)
-        start = np.arange(len(found))
-        inside = (item[:len(found)] == item[start + len(mask) - 1]) & (np.diff(first)[item[:len(found)]] >= MIN_ITEM)
-        hashes.append(found[inside])
-        at.append(start[inside])
-    hashes, at = np.concatenate(hashes), np.concatenate(at)
-    order = np.argsort(hashes)
-    known = np.zeros(1 << 20, bool)
-    known[(hashes & np.uint64(0xFFFFF)).astype(np.int64)] = True
-    return Seeds(words, first, hashes[order], at[order], known, ids)
+    return W.mix(out)
 
 
 def best_stretch(agree: np.ndarray) -> tuple[int, int]:
@@ -84,73 +57,126 @@ def best_stretch(agree: np.ndarray) -> tuple[int, int]:
     return start, int(ends[start])
 
 
-def leaks(data: np.ndarray, offsets: np.ndarray, seeds: Seeds) -> Iterator[tuple[int, int, int, int, int]]:
-    """``(row, item, first word, words, agreeing words)`` for every way in which
-    a row holds an item."""
-    words, first = W.plain_words(data, offsets)
-    lines = []
-    for mask in MASKS:
-        found = _seeds(words, mask)
-        at = np.flatnonzero(seeds.known[(found & np.uint64(0xFFFFF)).astype(np.int64)])
-        low = np.searchsorted(seeds.hashes, found[at], "left")
-        count = np.searchsorted(seeds.hashes, found[at], "right") - low
-        here = np.repeat(at, count)
-        there = seeds.at[np.repeat(low, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)]
-        row = np.searchsorted(first, here, "right") - 1
-        item = np.searchsorted(seeds.first, there, "right") - 1
-        lines.append(np.stack([row, item, here - there], axis=1))
-    for row, item, shift in np.unique(np.concatenate(lines), axis=0):
-        begin, end = seeds.first[item], seeds.first[item + 1]
-        low, high = max(begin, first[row] - shift), min(end, first[row + 1] - shift)
-        agree = seeds.words[low:high] == words[low + shift:high + shift]
-        start, stop = best_stretch(agree)
-        if stop - start >= min(MIN_STRETCH, end - begin):
-            yield int(row), int(item), int(low + shift + start - first[row]), stop - start, int(agree[start:stop].sum())
-
-
-def blocks(benchmark: DataFrame) -> Iterator[Seeds]:
-    """The benchmark in blocks of about ``BLOCK_BYTES``, however large it is."""
-    items = benchmark.filter("text is not null").select("item_id", "text")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    count = -(-size // BLOCK_BYTES)
-    for k in range(count):
-        rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == k).collect()
-        if rows:
-            yield index([row["item_id"] for row in rows], [row["text"] for row in rows])
-
-
-def _rows_of(seeds: Seeds):
-    def rows(ids: pa.Array, data: np.ndarray, offsets: np.ndarray) -> dict:
-        ids, best = ids.to_pylist(), {}
-        for row, item, *stretch in leaks(data, offsets, seeds):
-            best[row, item] = max(best.get((row, item), stretch), stretch, key=lambda s: s[1:])
-        table = [(ids[row], seeds.ids[item], *stretch) for (row, item), stretch in best.items()]
-        return {name: pa.array([line[k] for line in table], pa.int64())
-                for k, name in enumerate(("doc_id", "item_id", "first_word", "n_words", "n_agreeing"))}
-    return rows
-
-
-def _is_clean(seeds: Seeds):
-    def clean(text: pa.Array) -> pa.Array:
-        out = np.ones(len(text), bool)
-        for row, _, data, offsets in W.chunks(text):
-            for found, *_ in leaks(data, offsets, seeds):
-                out[row + found] = False
-        return pa.array(out)
-    return F.arrow_udf(clean, T.BooleanType())
+def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The word hashes of benchmark items, with their seeds and where they start."""
+    for batch in batches:
+        words, first = W.plain_words(*W.text_bytes(batch.column(1)))
+        rows = []
+        for item_id, begin, end in zip(batch.column(0).to_pylist(), first[:-1], first[1:]):
+            item = words[begin:end]
+            if len(item):
+                found = [_seeds(item, mask) for mask in (MASKS if len(item) >= MIN_ITEM else ["1" * len(item)])]
+                rows.append({"item_id": item_id, "n": len(item), "item": item.tobytes(),
+                             "seeds": np.concatenate(found).view(np.int64).tolist(),
+                             "starts": [k for part in found for k in range(len(part))]})
+        yield pa.RecordBatch.from_pylist(rows, pa.schema([
+            ("item_id", pa.int64()), ("n", pa.int32()), ("item", pa.binary()), ("seeds", pa.list_(pa.int64())),
+            ("starts", pa.list_(pa.int64()))]))
+
+
+def _places(seeds: np.ndarray) -> Iterator[np.ndarray]:
+    """The two bits of the filter that a seed sets."""
+    for shift in (0, FILTER_BITS):
+        yield (seeds >> np.uint64(shift)) & np.uint64((1 << FILTER_BITS) - 1)
+
+
+def known_seeds(seeds: DataFrame) -> np.ndarray:
+    """A filter of the column ``seed``, ``FILTER_BITS`` wide whatever its length."""
+    size = F.lit((1 << FILTER_BITS) - 1)
+    place = F.explode(F.array(*(F.shiftrightunsigned("seed", shift).bitwiseAND(size) + 1 for shift in (0, FILTER_BITS))))
+    parts = (seeds.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")))
+    out = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
+    for row in parts.collect():
+        begin = (row["part"] - 1) * len(row["bits"])
+        out[begin:begin + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
+    return out
+
+
+def _suspects(known: np.ndarray, masks: list[str]):
+    """Documents with a seed that the filter knows: their word hashes, those
+    seeds and where they start."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, _, data, offsets in W.chunks(batch.column(2)):
+                words, first = W.plain_words(data, offsets)
+                found, starts = [], []
+                for mask in masks:
+                    seeds = _seeds(words, mask)
+                    at = np.arange(len(seeds))
+                    for places in _places(seeds):
+                        bits = places[at].astype(np.int64)
+                        at = at[(known[bits >> 3] >> (bits & 7).astype(np.uint8)) & 1 == 1]
+                    ends = first[np.searchsorted(first, at, "right")]
+                    at = at[at + len(mask) <= ends]  # not across two documents
+                    found.append(seeds[at])
+                    starts.append(at)
+                found, starts = np.concatenate(found).view(np.int64), np.concatenate(starts)
+                order = np.argsort(starts, kind="stable")
+                found, starts = found[order], starts[order]
+                cuts = np.searchsorted(starts, first)
+                rows = np.flatnonzero(np.diff(cuts))
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": batch.column(0).take(pa.array(row + rows)), "text_key": batch.column(1).take(pa.array(row + rows)),
+                    "words": pa.array([words[first[k]:first[k + 1]].tobytes() for k in rows], pa.binary()),
+                    "seeds": pa.array([found[cuts[k]:cuts[k + 1]] for k in rows], pa.list_(pa.int64())),
+                    "starts": pa.array([starts[cuts[k]:cuts[k + 1]] - first[k] for k in rows], pa.list_(pa.int64()))})
+    return run
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The longest stretch of each item that a document holds, if it is a leak."""
+    names = ("item_id", "first_word", "n_words", "n_agreeing")
+    for batch in batches:
+        rows = []
+        for doc_id, key, words, lines in zip(*(column.to_pylist() for column in batch.columns)):
+            words, best = np.frombuffer(words, np.uint64), {}
+            for line in lines:
+                item, shift = np.frombuffer(line["item"], np.uint64), line["shift"]
+                low, high = max(0, -shift), min(len(item), len(words) - shift)
+                agree = item[low:high] == words[low + shift:high + shift]
+                start, stop = best_stretch(agree)
+                if stop - start >= min(MIN_STRETCH, len(item)) and (len(item) >= MIN_ITEM or agree.all()):
+                    stretch = (stop - start, int(agree[start:stop].sum()), -(low + shift + start))
+                    best[line["row"]] = max(best.get(line["row"], ((), None)), (stretch, line["item_id"]))
+            rows += [{"doc_id": doc_id, "text_key": key, **dict(zip(names, (item_id, -at, n, agreeing)))}
+                     for (n, agreeing, at), item_id in best.values()]
+        yield pa.RecordBatch.from_pylist(rows, pa.schema([(name, pa.int64()) for name in ("doc_id", "text_key", *names)]))
+
+
+def _leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``find_leaks`` with a hash of the document's text."""
+    items = materialize(
+        benchmark.select(F.col("item_id").cast("long"), "text")
+        .mapInArrow(_items, "item_id long, n int, item binary, seeds array<long>, starts array<long>")
+        .withColumn("row", F.monotonically_increasing_id()), "benchmark-items")
+    seeds = items.select("row", F.explode(F.arrays_zip("seeds", "starts")).alias("at")).select(
+        F.col("at.seeds").alias("seed"), F.col("row").alias("item_row"), F.col("at.starts").alias("item_start"))
+    short = [row["n"] for row in items.filter(F.col("n") < MIN_ITEM).select("n").distinct().collect()]  # 7 lengths at most
+    suspects = materialize(
+        docs.select(F.col("doc_id").cast("long"), F.xxhash64("text"), "text")
+        .mapInArrow(_suspects(known_seeds(seeds), [*MASKS, *("1" * n for n in short)]),
+                    "doc_id long, text_key long, words binary, seeds array<long>, starts array<long>")
+        .withColumn("row", F.monotonically_increasing_id()), "suspect-documents")
+    lines = (suspects.select("row", F.explode(F.arrays_zip("seeds", "starts")).alias("at"))
+             .select("row", F.col("at.seeds").alias("seed"), F.col("at.starts").alias("start")).join(seeds, "seed")
+             .select("row", "item_row", (F.col("start") - F.col("item_start")).alias("shift")).distinct()
+             .join(items.select(F.col("row").alias("item_row"), "item_id", "item"), "item_row")
+             .groupBy("row").agg(F.collect_list(F.struct(F.col("item_row").alias("row"), "item_id", "item", "shift")).alias("lines")))
+    return suspects.join(lines, "row").select("doc_id", "text_key", "words", "lines").mapInArrow(
+        _compare, "doc_id long, text_key long, item_id long, first_word long, n_words long, n_agreeing long")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, first_word, n_words, n_agreeing)``: the longest
     stretch of each benchmark item in each document that holds it."""
-    schema = "doc_id long, item_id long, first_word long, n_words long, n_agreeing long"
-    found = [W.map_texts(docs, schema, _rows_of(seeds)) for seeds in blocks(benchmark)]
-    return reduce(DataFrame.unionByName, found, docs.sparkSession.createDataFrame([], schema))
+    return _leaks(docs, benchmark).drop("text_key")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no passage of the benchmark."""
-    return reduce(lambda left, seeds: left.filter(_is_clean(seeds)("text")), blocks(benchmark), docs)
+    leaking = materialize(_leaks(docs, benchmark).select("text_key").distinct(), "leaking-texts")
+    return docs.join(leaking, F.xxhash64(docs["text"]) == leaking["text_key"], "left_anti")
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:
