@@ -1,7 +1,7 @@
 """Toxicity of a text from averaged subword embeddings.
 
-A word is the average of the vectors of itself and of its character n-grams, so
-an unseen misspelling shares most of its vectors with the word it is made
+A word is the average of the vectors of itself and of its character n-grams,
+those at its start and end marked as such, so an unseen misspelling shares most of its vectors with the word it is made
 from.  A passage of ``PASSAGE`` words is the average of its words and goes into
 a linear softmax.  Vectors and softmax are trained together.  Labels are known
 for whole documents only: training starts from whole documents, then turns to
@@ -27,8 +27,8 @@ from tidewater.llm import words as W
 from tidewater.llm.training import held_out, labelled_texts
 
 TRAINING_DOCS = 1500
-PASSAGE = 8
-LENGTHS = (3, 4, 5)
+PASSAGE = 2
+LENGTHS = (4, 5, 6)
 TABLE_BITS = 17
 SIZE = 8  # of a vector
 ROUNDS = 12
@@ -43,21 +43,24 @@ class Model(NamedTuple):
     offset: float
 
 
-def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    starts, ends, first = W.runs(W.LETTER_BYTES[data], offsets)
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The texts with one space in place of all that is no letter, and around
+    each row; the words in there, the first of each row and their own vectors."""
+    data = np.insert(np.where(W.LETTER_BYTES[data], data, np.uint8(0x20)), offsets, 0x20)
+    starts, ends, first = W.runs(W.LETTER_BYTES[data], offsets + np.arange(1, len(offsets) + 1))
     own = (W.span_hashes(data, starts, ends, W.FOLDED_LETTERS) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-    return starts, ends, first, own
+    return data, starts, ends, first, own
 
 
 def worst_passage(scores: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The highest average word score of any ``PASSAGE`` words in a row, or of
     all words if there are fewer; -inf without words."""
-    starts, ends, first, own = _words(data, offsets)
+    data, starts, ends, first, own = _words(data, offsets)
     total, count = scores[own].astype(float), np.ones(len(own))
     for length in LENGTHS:
         sums = np.concatenate([[0.0], np.cumsum(scores[W.grams(data, length, TABLE_BITS)], dtype=float)])
-        made = np.maximum(0, ends - starts - length + 1)
-        total += sums[starts + made] - sums[starts]
+        made = np.maximum(0, ends - starts + 3 - length)  # the spaces around the word belong to it
+        total += sums[starts - 1 + made] - sums[starts - 1]
         count += made
     sums = np.concatenate([[0.0], np.cumsum(total / count)])
     counts = np.diff(first)
@@ -82,11 +85,11 @@ class _Trainer:
     def __init__(self, texts: list[str]) -> None:
         hashes, counts, pieces, owners = [], [], [], []
         for _, _, data, offsets in W.chunks(pa.array(texts, pa.string())):
-            starts, ends, first, own = _words(data, offsets)
+            data, starts, ends, first, own = _words(data, offsets)
             hashes.append(W.span_hashes(data, starts, ends, W.FOLDED_LETTERS))
             counts.append(np.diff(first))
             kind, index = np.unique(hashes[-1], return_index=True)
-            at, left, of = W.spelled(starts[index], ends[index])
+            at, left, of = W.spelled(starts[index] - 1, ends[index] + 1)
             pieces.append(own[index])
             owners.append(kind)
             for length in LENGTHS:
