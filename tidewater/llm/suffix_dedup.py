@@ -153,7 +153,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def sort_suffixes(text: np.ndarray, length: int = LENGTH) -> np.ndarray:
     """Suffixes of ``text`` (symbols from 0) in the order of their first
-    ``length`` symbols at least, by doubling the compared length."""
+    ``length`` symbols at least.  Each round compares several neighbouring ranks
+    of the last one at once, as many as fit in 63 bits."""
     size = len(text)
     bits = max(1, int(text.max()).bit_length())
     width = 62 // bits
@@ -170,9 +171,13 @@ def sort_suffixes(text: np.ndarray, length: int = LENGTH) -> np.ndarray:
         ranks[order] = np.cumsum(np.append(0, ordered[1:] != ordered[:-1]))
         if ranks[order[-1]] == size - 1:
             return order
-        key = (ranks + 1) * (size + 1)
-        key[:size - width] += ranks[width:] + 1
-        width *= 2
+        rank_bits = size.bit_length()
+        together = max(2, 63 // rank_bits)
+        key = ranks + 1
+        for k in range(1, together):
+            key <<= rank_bits
+            key[:max(0, size - k * width)] += ranks[k * width:] + 1
+        width *= together
 
 
 def equal_prefixes(text: np.ndarray, suffixes: np.ndarray, length: int = LENGTH) -> np.ndarray:
@@ -188,13 +193,15 @@ def equal_prefixes(text: np.ndarray, suffixes: np.ndarray, length: int = LENGTH)
     symbol = last[behind]
     differs = np.append(True, symbol[1:] != symbol[:-1])
     open_ = np.flatnonzero(~differs).astype(np.int32)
-    for _ in range(length - 1):
-        if not len(open_):
-            break
+    one, other = behind[open_], behind[open_ - 1]
+    for step in range(length - 1):
         interval = np.cumsum(differs, dtype=np.int32)
-        split = interval[behind[open_]] != interval[behind[open_ - 1]]
+        split = interval[one] != interval[other]
         differs[open_[split]] = True
-        open_ = open_[~split]
+        if step % 8 == 7:  # those told apart stay so, and are passed over from time to time
+            open_, one, other = open_[~split], one[~split], other[~split]
+            if not len(open_):
+                break
     return differs
 
 
