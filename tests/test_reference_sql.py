@@ -52,7 +52,11 @@ CASES = [
     (rejects.ingest_rejects_summary, rejects.INGEST_REJECTS_SUMMARY_SQL),
     (quality.txn_key_check, quality.TXN_KEY_CHECK_SQL),
     (quality.topic_resent_values, quality.TOPIC_RESENT_VALUES_SQL),
-    (spend.spend_burst_job, spend.SPEND_BURST_SQL),
+]
+
+# Jobs that write tables or run a user's Python code.
+STORED_CASES = [
+    (streams.spend_burst_job, streams.SPEND_BURST_SQL),
     (streams.payment_daily_index_job, streams.PAYMENT_DAILY_INDEX_SQL),
     (streams.spend_report_backfill_job, streams.SPEND_REPORT_BACKFILL_SQL),
     (streams.topic_archive_job, streams.TOPIC_ARCHIVE_SQL),
@@ -84,7 +88,7 @@ def test_jobs_match_reference_sql(spark, duck, sf001, query, sql):
     assert_same_rows(actual, expected, rel=0)
 
 
-@pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("query,sql", CASES + STORED_CASES, ids=[c[0].__name__ for c in CASES + STORED_CASES])
 def test_matches_reference_sql(spark, duck, sf001, query, sql):
     actual = query(spark, sf001).toPandas()
     expected = duck.execute(sql).df()
@@ -92,7 +96,7 @@ def test_matches_reference_sql(spark, duck, sf001, query, sql):
 
 
 @pytest.mark.skipif(odd_dir() is None, reason="no odd tables")
-@pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("query,sql", CASES + STORED_CASES, ids=[c[0].__name__ for c in CASES + STORED_CASES])
 def test_matches_reference_sql_on_odd_rows(spark, query, sql):
     folder = odd_dir()
     actual = query(spark, folder).toPandas()

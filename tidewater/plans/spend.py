@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import ingest, publish, reports, serving, windows
-from tidewater.operators.accumulate import spend_bursts
 from tidewater.operators.ranking import top_k
 from tidewater.plans.common import newest_report_hour_end, parsed_transactions, published, table
 from tidewater.session import materialize
@@ -276,25 +275,3 @@ def spend_report_audit_job(spark: SparkSession, folder: str) -> DataFrame:
               .otherwise("different"))
     return (stored.join(recomputed, ["account_id", "log_ts"], "full")
             .where(~F.col("stored").eqNullSafe(F.col("recomputed"))).withColumn("status", status))
-
-
-# For every transaction: what the account spent in the same hour within ten minutes up to it.
-SPEND_BURST_SQL = """
-WITH t AS (
-  SELECT account_id, amount, timezone('UTC', transaction_time) AS t FROM account_txns
-  WHERE account_id IS NOT NULL AND amount IS NOT NULL AND transaction_time IS NOT NULL
-), s AS (
-  SELECT account_id, date_trunc('hour', t) AS "windowStart", t,
-         sum(amount) OVER (PARTITION BY account_id, date_trunc('hour', t) ORDER BY t
-                           RANGE BETWEEN INTERVAL 599999999 MICROSECOND PRECEDING AND CURRENT ROW)::BIGINT AS spent
-  FROM t
-), r AS (
-  SELECT *, row_number() OVER (PARTITION BY account_id, "windowStart" ORDER BY spent DESC, t) AS place FROM s
-)
-SELECT account_id, "windowStart", "windowStart" + INTERVAL 1 HOUR AS "windowEnd", spent AS peak, t AS peak_time FROM r WHERE place = 1
-"""
-
-
-def spend_burst_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The largest spend within any ten minutes, per account and hour."""
-    return spend_bursts(account_txns(spark, folder))

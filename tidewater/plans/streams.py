@@ -18,6 +18,7 @@ from tidewater.plans import clicks as click_plans
 from tidewater.plans import payments as pay_plans
 from tidewater.plans import spend as spend_plans
 from tidewater.operators import generate, ingest, publish, reports, windows
+from tidewater.operators.accumulate import spend_bursts
 from tidewater.operators.documents import TOTALS_INDEX
 from tidewater.operators.serving import document_fields, index_scan
 from tidewater.plans.common import CLICK_TOPIC, PAY_TOPIC, TXN_TOPIC, parsed_transactions, prepare, table
@@ -133,6 +134,22 @@ UNION ALL
 SELECT * FROM h WHERE NOT (log_ts >= TIMESTAMP '2026-02-10' AND log_ts < TIMESTAMP '2026-02-17')
 """
 
+# For every transaction: what the account spent in the same hour within ten minutes up to it.
+SPEND_BURST_SQL = """
+WITH t AS (
+  SELECT account_id, amount, timezone('UTC', transaction_time) AS t FROM account_txns
+  WHERE account_id IS NOT NULL AND amount IS NOT NULL AND transaction_time IS NOT NULL
+), s AS (
+  SELECT account_id, date_trunc('hour', t) AS "windowStart", t,
+         sum(amount) OVER (PARTITION BY account_id, date_trunc('hour', t) ORDER BY t
+                           RANGE BETWEEN INTERVAL 599999999 MICROSECOND PRECEDING AND CURRENT ROW)::BIGINT AS spent
+  FROM t
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY account_id, "windowStart" ORDER BY spent DESC, t) AS place FROM s
+)
+SELECT account_id, "windowStart", "windowStart" + INTERVAL 1 HOUR AS "windowEnd", spent AS peak, t AS peak_time FROM r WHERE place = 1
+"""
+
 TOPIC_ARCHIVE_SQL = """
 WITH r AS (SELECT * FROM click_topic UNION ALL SELECT * FROM txn_topic UNION ALL SELECT * FROM pay_topic)
 SELECT topic, "partition", CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*)::BIGINT AS records,
@@ -263,6 +280,12 @@ def spend_report_backfill_job(spark: SparkSession, folder: str, first: dt.date =
     return spend_jobs.stored_report(spark, report)
 
 
+def spend_burst_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The largest spend within any ten minutes, per account and hour, by a
+    user's own accumulator."""
+    return spend_bursts(table(spark, folder, "account_txns"))
+
+
 def topic_archive_job(spark: SparkSession, folder: str) -> DataFrame:
     """The manifest of an archive of all three topics, taken from the archive."""
     prepare(spark)
